@@ -25,11 +25,14 @@ def center_by_group(
     out_col = out_col or value_col
     types = {f.name: f.dataType for f in df.schema.fields}
     clean = nan_to_null(_q(value_col), types[value_col]).cast("double")
-    means = df.groupBy(*[_q(k) for k in keys]).agg(F.avg(clean).alias("__mean"))
-    joined = df.join(means, on=[df[k].eqNullSafe(means[k]) for k in keys], how="inner")
+    means = df.groupBy(*[_q(k).alias(f"__k{i}") for i, k in enumerate(keys)]).agg(
+        F.avg(clean).alias("__mean")
+    )
+    on = [_q(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]
+    joined = df.join(means, on=on, how="inner")
     return joined.select(
-        *[df[c] for c in df.columns if c != out_col],
-        (df[value_col].cast("double") - F.col("__mean")).alias(out_col),
+        *[_q(c) for c in df.columns if c != out_col],
+        (_q(value_col).cast("double") - F.col("__mean")).alias(out_col),
     )
 
 
