@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 
 def _q(name: str) -> Column:
@@ -37,47 +37,43 @@ def distinct_value_counts(
     )
 
 
-def missing_counts(df: DataFrame) -> DataFrame:
-    """``(column_name, ordinal, n_null, n_blank, n_missing)`` per column.
-
-    ``n_blank`` counts cells equal to '' exactly (spaces are a value); columns
-    that are not strings have no blanks.  One aggregate computes every count.
-    """
+def missing_count_aggs(schema: StructType) -> list[Column]:
+    """Aggregate expressions ``n<i>`` (NULL cells) and ``b<i>`` (cells equal
+    to '' exactly; 0 for non-string columns) for every column of a schema."""
     aggs = []
-    for i, field in enumerate(df.schema.fields):
+    for i, field in enumerate(schema.fields):
         c = _q(field.name)
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
         if isinstance(field.dataType, StringType):
             aggs.append(F.count_if(c == F.lit("")).alias(f"b{i}"))
         else:
             aggs.append(F.lit(0).cast("long").alias(f"b{i}"))
-    wide = df.agg(*aggs)
+    return aggs
+
+
+def missing_counts_long(wide: DataFrame, schema: StructType) -> DataFrame:
+    """Turns the one-row result of :func:`missing_count_aggs` into
+    ``(column_name, ordinal, n_null, n_blank, n_missing)``."""
     rows = F.array(
         *[
             F.struct(
                 F.lit(field.name).alias("column_name"),
                 F.lit(i).alias("ordinal"),
-                F.col(f"n{i}").alias("n_null"),
-                F.col(f"b{i}").alias("n_blank"),
+                F.col(f"n{i}").cast("long").alias("n_null"),
+                F.col(f"b{i}").cast("long").alias("n_blank"),
             )
-            for i, field in enumerate(df.schema.fields)
+            for i, field in enumerate(schema.fields)
         ]
     )
-    return (
-        wide.select(F.inline(rows))
-        .withColumn("n_missing", F.col("n_null") + F.col("n_blank"))
-    )
-
+    return wide.select(F.inline(rows)).withColumn("n_missing", F.col("n_null") + F.col("n_blank"))
 
-def missing_ranking(df: DataFrame) -> DataFrame:
-    """``(column_name, n_null, n_blank, n_missing, rank)``: columns ranked by
-    total missing cells, most first, ties to the earlier column.
 
-    The ranking window sees one row per column of ``df``, so its single
-    partition is bounded by the schema width, not by the data.
-    """
+def rank_missing(counts: DataFrame) -> DataFrame:
+    """Ranks a long missing-count table by ``n_missing`` (descending), ties
+    to the earlier column.  The window sees one row per column, so its single
+    partition is bounded by the schema width, not by the data."""
     order = Window.orderBy(F.col("n_missing").desc(), F.col("ordinal"))
-    return missing_counts(df).select(
+    return counts.select(
         "column_name",
         "n_null",
         "n_blank",
@@ -86,6 +82,21 @@ def missing_ranking(df: DataFrame) -> DataFrame:
     )
 
 
+def missing_counts(df: DataFrame) -> DataFrame:
+    """``(column_name, ordinal, n_null, n_blank, n_missing)`` per column.
+
+    ``n_blank`` counts cells equal to '' exactly (spaces are a value); columns
+    that are not strings have no blanks.  One aggregate computes every count.
+    """
+    return missing_counts_long(df.agg(*missing_count_aggs(df.schema)), df.schema)
+
+
+def missing_ranking(df: DataFrame) -> DataFrame:
+    """``(column_name, n_null, n_blank, n_missing, rank)``: columns ranked by
+    total missing cells, most first, ties to the earlier column."""
+    return rank_missing(missing_counts(df))
+
+
 def missing_ratio(df: DataFrame) -> DataFrame:
     """One row: ``<c>_missing`` = 1 - (non-NULL rows / all rows) per column,
     NULL on an empty table instead of a division error."""

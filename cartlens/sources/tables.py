@@ -8,6 +8,14 @@ pushes filters into the scan of every job built on top.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 SHOP_ACTIONS = "shop_actions"
 SHOPPERS = "shoppers"
@@ -34,3 +42,37 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+# Schemas of the tables that also arrive as streams (a streaming file source
+# needs its schema up front).
+SHOP_ACTION_SCHEMA = StructType(
+    [
+        StructField("action_id", LongType()),
+        StructField("user_id", LongType()),
+        StructField("item_id", LongType()),
+        StructField("action_type", StringType()),
+        StructField("create_time", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("url", StringType()),
+    ]
+)
+AD_REQUEST_SCHEMA = StructType(
+    [
+        StructField("request_id", LongType()),
+        StructField("user_id", LongType()),
+        StructField("ad_id", LongType()),
+        StructField("slot", StringType()),
+        StructField("request_time", LongType()),
+        StructField("user_cates", StringType()),
+        StructField("ad_cates", StringType()),
+        StructField("clicked", IntegerType()),
+    ]
+)
+CARD_LINE_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        StructField("line", StringType()),
+    ]
+)
