@@ -200,7 +200,7 @@ def column_to_list(
     """
     by = by or []
     keyed = F.struct(*[_q(c).alias(f"k{i}") for i, c in enumerate(order_by)], _q(value_col).alias("v"))
-    sorted_values = F.transform(F.array_sort(F.collect_list(keyed)), lambda s: s["v"])
+    sorted_values = F.transform(F.sort_array(F.collect_list(keyed)), lambda s: s["v"])
     return df.groupBy(*[_q(c) for c in by]).agg(sorted_values.alias(out_col))
 
 

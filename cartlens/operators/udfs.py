@@ -34,5 +34,15 @@ def apply_grouped(
     schema: StructType | str,
 ) -> DataFrame:
     """Runs ``fn(pandas.DataFrame) -> pandas.DataFrame`` on every group of
-    ``keys`` and returns the rows it produces, typed by ``schema``."""
-    return df.groupBy(*[F.col(f"`{k}`") for k in keys]).applyInPandas(fn, schema)
+    ``keys`` and returns the rows it produces, typed by ``schema``.
+
+    The rows are hash-partitioned on the keys into a fixed number of
+    partitions first.  Python time per row is far above the shuffle cost, and
+    adaptive execution would otherwise coalesce a small shuffle into a few
+    partitions and run every group's Python call in one task.  The grouping
+    reuses this partitioning, so no second shuffle is added.
+    """
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cols = [F.col(f"`{k}`") for k in keys]
+    return df.repartition(parts, *cols).groupBy(*cols).applyInPandas(fn, schema)

@@ -138,12 +138,13 @@ def user_url_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shopper, the URLs of their distinct actions ordered by event time,
     then action id; NULL URLs left out, repeated URLs kept.
 
-    One aggregate: partial lists are built map-side, merged per user, then
-    sorted and freed of replayed copies (identical entries) in one pass.
+    One aggregate: each user's entries are gathered as a set, which drops
+    replayed copies (identical entries) map-side before the shuffle, then
+    sorted once by (create_time, action_id).
     """
     df = actions(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("url").isNotNull())
     entries = F.struct("create_time", "action_id", "url")
-    ordered = F.array_distinct(F.array_sort(F.collect_list(entries)))
+    ordered = F.sort_array(F.collect_set(entries))
     return df.groupBy("user_id").agg(F.transform(ordered, lambda e: e["url"]).alias("urls"))
 
 

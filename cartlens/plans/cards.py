@@ -157,7 +157,7 @@ def card_ids_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, the customer ids of its records in ascending order,
     repeats kept (partial lists are merged per state, then sorted)."""
     records = card_records(spark, data_dir)
-    return records.groupBy("state").agg(F.array_sort(F.collect_list("custID")).alias("cust_ids"))
+    return records.groupBy("state").agg(F.sort_array(F.collect_list("custID")).alias("cust_ids"))
 
 
 CARD_IDS_BY_STATE_SQL = f"""
