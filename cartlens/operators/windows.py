@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.operators.profiling import nan_to_null
+from cartlens.storage import shared_dir
 
 
 def _q(name: str) -> Column:
@@ -54,6 +55,12 @@ def running_total(
     (boundaries from an approximate quantile sketch), each range is summed on
     its own, and the exclusive prefix of the range totals (a table of
     ``buckets`` rows per partition) is added back.
+
+    The boundaries are fixed before the rows are bucketed: a literal array
+    when there are no partition columns, else a checkpointed table (one row
+    per partition value, so ``partition_cols`` should have few values).  A
+    re-computed sketch could otherwise bucket the same row differently in the
+    two branches that read it.
     """
     partition_cols = partition_cols or []
     spark = df.sparkSession
@@ -65,9 +72,19 @@ def running_total(
         F.percentile_approx(_q(first), probs, 10000).alias("__bounds")
     )
     if partition_cols:
-        keyed = df.join(bounds, on=partition_cols, how="inner")
+        shared_dir(spark)
+        fixed = bounds.select(
+            *[_q(p).alias(f"__p{i}") for i, p in enumerate(partition_cols)], "__bounds"
+        ).checkpoint(eager=True)
+        on = [_q(p).eqNullSafe(F.col(f"__p{i}")) for i, p in enumerate(partition_cols)]
+        keyed = df.join(fixed, on=on, how="inner").drop(
+            *[f"__p{i}" for i in range(len(partition_cols))]
+        )
     else:
-        keyed = df.withColumn("__bounds", bounds.select("__bounds").scalar())
+        row = bounds.first()
+        fixed = [] if row is None or row["__bounds"] is None else row["__bounds"]
+        literal = F.array(*[F.lit(b) for b in fixed]) if fixed else F.array().cast("array<double>")
+        keyed = df.withColumn("__bounds", literal)
     value = _q(first)
     keyed = keyed.withColumn(
         "__bucket", F.size(F.filter(F.col("__bounds"), lambda b: b < value))
@@ -90,7 +107,10 @@ def running_total(
     within = Window.partitionBy(*[_q(g) for g in group]).orderBy(
         *[_q(o) for o in order_cols]
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = keyed.join(offsets, on=group, how="inner")
+    offsets = offsets.select(*[_q(g).alias(f"__g{i}") for i, g in enumerate(group)], *offsets.columns[len(group):])
+    out = keyed.join(
+        offsets, on=[_q(g).eqNullSafe(F.col(f"__g{i}")) for i, g in enumerate(group)], how="inner"
+    )
     return out.select(
         *[_q(c) for c in df.columns],
         *[
