@@ -23,6 +23,14 @@ def value_counts(df: DataFrame, cols: list[str], count_col: str = "count") -> Da
     return df.groupBy(*[_q(c) for c in cols]).agg(F.count(F.lit(1)).alias(count_col))
 
 
+def size_distribution(
+    sizes: DataFrame, size_col: str, size_name: str = "goods_sum", count_name: str = "user_num"
+) -> DataFrame:
+    """How many rows (one per entity, such as a shopper) have each size:
+    ``(size_name, count_name)``."""
+    return sizes.groupBy(_q(size_col).alias(size_name)).agg(F.count(F.lit(1)).alias(count_name))
+
+
 def distinct_value_counts(
     df: DataFrame, cols: list[str], distinct_col: str, count_col: str = "count"
 ) -> DataFrame:

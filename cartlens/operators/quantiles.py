@@ -86,14 +86,21 @@ def approx_quantiles(
 
 
 def exact_quantiles(
-    df: DataFrame, cols: list[str], probs: tuple[float, ...] = (0.25, 0.75)
+    df: DataFrame,
+    cols: list[str],
+    probs: tuple[float, ...] = (0.25, 0.75),
+    direct_rows: int = 200_000,
 ) -> DataFrame:
     """``(column_name, q1, q3)``: ``v_k`` with ``k = max(1, ceil(p * n))``
     over the sorted non-NULL values of each column; NULL for a column with no
-    values.  Rows come out in the order of ``cols``."""
+    values.  Rows come out in the order of ``cols``.  ``direct_rows`` is the
+    number of distinct values per column up to which the running counts use
+    a plain window (see :func:`running_total`)."""
     cells = long_values(df, cols).where(F.col("value").isNotNull())
     hist = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    cum = running_total(hist, ["value"], ["cnt"], partition_cols=["column_name"])
+    cum = running_total(
+        hist, ["value"], ["cnt"], partition_cols=["column_name"], direct_rows=direct_rows
+    )
     sizes = hist.groupBy("column_name").agg(F.sum("cnt").alias("n"))
     picked = cum.join(sizes, "column_name")
     aggs = []

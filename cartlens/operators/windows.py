@@ -44,14 +44,16 @@ def running_total(
     partition_cols: list[str] | None = None,
     buckets: int | None = None,
     prefix: str = "cum_",
+    direct_rows: int = 200_000,
 ) -> DataFrame:
     """Adds ``<prefix><v>``, the running sum of each value column in ascending
     order of ``order_cols`` within ``partition_cols``.  The order must be a
     total order (unique keys per partition) for the running sums to be
     well defined.
 
-    A plain ordered window would pull each partition into a single task.
-    Instead the rows are cut into ``buckets`` ranges of the first order column
+    When the largest partition holds at most ``direct_rows`` rows (checked
+    with one small aggregate), a plain ordered window is used.  Beyond that,
+    a window would pull each partition into a single task.  Instead the rows are cut into ``buckets`` ranges of the first order column
     (boundaries from an approximate quantile sketch), each range is summed on
     its own, and the exclusive prefix of the range totals (a table of
     ``buckets`` rows per partition) is added back.
@@ -64,6 +66,17 @@ def running_total(
     """
     partition_cols = partition_cols or []
     spark = df.sparkSession
+    # Size check: when every partition is proven to hold at most
+    # ``direct_rows`` rows, one ordered window per partition is cheapest.
+    largest = df.groupBy(*[_q(p) for p in partition_cols]).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= direct_rows:
+        running = Window.partitionBy(*[_q(p) for p in partition_cols]).orderBy(
+            *[_q(o) for o in order_cols]
+        ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.select(
+            *[_q(c) for c in df.columns],
+            *[F.sum(_q(v)).over(running).alias(f"{prefix}{v}") for v in value_cols],
+        )
     if buckets is None:
         buckets = max(16, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     first = order_cols[0]

@@ -23,6 +23,7 @@ from cartlens.functions.text import contains_flag, normalized_token
 from cartlens.operators.profiling import (
     distinct_value_counts,
     missing_ranking,
+    size_distribution,
     value_counts,
 )
 from cartlens.operators.quantiles import approx_quantiles, exact_quantiles, iqr_bounds
@@ -179,8 +180,8 @@ def cart_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     df = actions(spark, data_dir).where(
         F.col("user_id").isNotNull() & (normalized_token("action_type") == F.lit("cart"))
     )
-    sizes = distinct_value_counts(df, ["user_id"], "action_id", "goods_sum")
-    return value_counts(sizes, ["goods_sum"], "user_num")
+    sizes = distinct_value_counts(df, ["user_id"], "action_id", "cart_size")
+    return size_distribution(sizes, "cart_size", "goods_sum", "user_num")
 
 
 CART_SIZE_DISTRIBUTION_SQL = """
@@ -415,3 +416,82 @@ def approx_user_activity_quartiles(spark: SparkSession, data_dir: str) -> DataFr
     activity = _activity(actions(spark, data_dir), "user_id")
     q = approx_quantiles(activity, ["n_actions"], relative_error=0.05)
     return q.select(F.col("q1").cast("long").alias("q1"), F.col("q3").cast("long").alias("q3"))
+
+
+# --------------------------------------------------------------------------
+# behaviour features
+
+
+def category_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog category: distinct views, add-to-carts and purchases, the
+    cart rate (carts per view) and the buy rate (purchases per cart); a rate
+    is NULL when its denominator is 0.  Copies are folded by an aggregate
+    keyed by (category, action, type) after the catalog join."""
+    typed = actions(spark, data_dir).select(
+        "item_id", "action_id", normalized_token("action_type").alias("t")
+    ).where(F.col("t").isin("pv", "cart", "buy"))
+    catalog = read_table(spark, data_dir, ITEM_CATALOG).select("item_id", "cate_id")
+    folded = typed.join(catalog, "item_id", "inner").select("cate_id", "action_id", "t").distinct()
+    counts = folded.groupBy("cate_id").agg(
+        *[F.count_if(F.col("t") == F.lit(t)).alias(f"n_{t}") for t in ("pv", "cart", "buy")]
+    )
+    return counts.withColumns(
+        {
+            "cart_rate": F.try_divide(F.col("n_cart"), F.col("n_pv").cast("double")),
+            "buy_rate": F.try_divide(F.col("n_buy"), F.col("n_cart").cast("double")),
+        }
+    )
+
+
+CATEGORY_CONVERSION_RATES_SQL = """
+WITH f AS (
+  SELECT DISTINCT c.cate_id, a.action_id, lower(trim(a.action_type, ' ')) AS t
+  FROM shop_actions a JOIN item_catalog c ON a.item_id = c.item_id
+  WHERE lower(trim(a.action_type, ' ')) IN ('pv', 'cart', 'buy')
+), n AS (
+  SELECT cate_id, count(*) FILTER (WHERE t = 'pv') AS n_pv, count(*) FILTER (WHERE t = 'cart') AS n_cart,
+         count(*) FILTER (WHERE t = 'buy') AS n_buy
+  FROM f GROUP BY cate_id
+)
+SELECT cate_id, n_pv, n_cart, n_buy,
+       CASE WHEN n_pv > 0 THEN n_cart / n_pv END AS cart_rate,
+       CASE WHEN n_cart > 0 THEN n_buy / n_cart END AS buy_rate
+FROM n
+"""
+
+
+def user_behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feature row per shopper with at least one action: distinct
+    actions, distinct actions of each type (after trimming and lower-casing),
+    the number of distinct UTC days with an action, and the first and last
+    event time.  Event times of 0 (an unset client clock) are left out of
+    the day count and the first/last times, which are NULL when no other
+    time is known.  Copies are folded first by an aggregate keyed by
+    (shopper, action), which spreads the crawler account over many tasks."""
+    df = actions(spark, data_dir).where(F.col("user_id").isNotNull())
+    folded = df.select(
+        "user_id", "action_id", normalized_token("action_type").alias("t"), "create_time"
+    ).distinct()
+    known = F.col("create_time") > 0
+    return folded.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_actions"),
+        *[F.count_if(F.col("t") == F.lit(t)).alias(f"n_{t}") for t in ACTION_TYPES],
+        F.count_distinct(F.when(known, epoch_date("create_time"))).alias("active_days"),
+        F.min(F.when(known, F.col("create_time"))).alias("first_action_time"),
+        F.max(F.when(known, F.col("create_time"))).alias("last_action_time"),
+    )
+
+
+USER_BEHAVIOR_FEATURES_SQL = """
+WITH f AS (
+  SELECT DISTINCT user_id, action_id, lower(trim(action_type, ' ')) AS t, create_time
+  FROM shop_actions WHERE user_id IS NOT NULL
+)
+SELECT user_id, count(*) AS n_actions,
+       count(*) FILTER (WHERE t = 'pv') AS n_pv, count(*) FILTER (WHERE t = 'fav') AS n_fav,
+       count(*) FILTER (WHERE t = 'cart') AS n_cart, count(*) FILTER (WHERE t = 'buy') AS n_buy,
+       count(DISTINCT CASE WHEN create_time > 0 THEN CAST(make_timestamp(create_time * 1000000) AS DATE) END) AS active_days,
+       min(CASE WHEN create_time > 0 THEN create_time END) AS first_action_time,
+       max(CASE WHEN create_time > 0 THEN create_time END) AS last_action_time
+FROM f GROUP BY user_id
+"""

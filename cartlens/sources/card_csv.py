@@ -93,7 +93,7 @@ def read_integer_csv(spark, path: str, header: str = CARD_HEADER, sep: str = ","
     """``(records, quarantine)`` of CSV text files at ``path``; each line is
     tagged with its file and 1-based line number (files are read whole, one
     task per file, so line numbers are exact)."""
-    raw = spark.read.option("wholetext", True).text(path).select(
+    raw = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file_name"), F.col("value")
     )
     lines = raw.select(

@@ -28,6 +28,8 @@ CASES = [
     ("exact_dedup_actions", A.exact_dedup_actions, A.EXACT_DEDUP_ACTIONS_SQL),
     ("bot_user_screen", A.bot_user_screen, A.BOT_USER_SCREEN_SQL),
     ("item_popularity_outliers", A.item_popularity_outliers, A.ITEM_POPULARITY_OUTLIERS_SQL),
+    ("category_conversion_rates", A.category_conversion_rates, A.CATEGORY_CONVERSION_RATES_SQL),
+    ("user_behavior_features", A.user_behavior_features, A.USER_BEHAVIOR_FEATURES_SQL),
 ]
 
 

@@ -64,3 +64,17 @@ def test_lines_partition_into_header_valid_and_bad(spark):
     assert records.where("custID = 2").first()["balance"] == 300
     assert sorted(r["line_no"] for r in quarantine.collect()) == [5, 6, 7, 8, 9, 10]
     assert records.dtypes[0] == ("custID", "bigint")
+
+
+def test_reading_csv_files_numbers_lines_per_file(spark, tmp_path):
+    from cartlens.sources.card_csv import read_integer_csv
+
+    # made-up export files for the test: a header, records, a header copy and a broken line
+    header = '"a","b"'
+    (tmp_path / "one.csv").write_text(f"{header}\n1,2\n3, 4\n{header}\n5,x\n")
+    (tmp_path / "two.csv").write_text(f"{header}\n7,8\n")
+    records, quarantine = read_integer_csv(spark, str(tmp_path), header=header)
+    assert sorted(tuple(r) for r in records.collect()) == [(1, 2), (3, 4), (7, 8)]
+    bad = quarantine.collect()
+    assert [(r["line_no"], r["line"]) for r in bad] == [(5, "5,x")]
+    assert bad[0]["file_name"].endswith("one.csv")

@@ -271,7 +271,9 @@ def test_scalar_python_function(spark):
 def test_running_total_with_and_without_partitions(spark):
     rows = [(p, i, float(i % 7)) for p in ("a", "b", None) for i in range(200)]
     df = spark.createDataFrame(rows, "p string, i long, v double")
-    out = running_total(df, ["i"], ["v"], partition_cols=["p"], buckets=8).collect()
+    out = running_total(df, ["i"], ["v"], partition_cols=["p"], buckets=8, direct_rows=0).collect()
+    direct = running_total(df, ["i"], ["v"], partition_cols=["p"]).collect()
+    assert sorted(map(tuple, out), key=str) == sorted(map(tuple, direct), key=str)
     expected = {}
     for p in ("a", "b", None):
         acc = 0.0
@@ -280,5 +282,5 @@ def test_running_total_with_and_without_partitions(spark):
             expected[(p, i)] = acc
     assert len(out) == 600
     assert all(expected[(r["p"], r["i"])] == r["cum_v"] for r in out)
-    single = running_total(df.where("p = 'a'"), ["i"], ["v"], buckets=5).collect()
+    single = running_total(df.where("p = 'a'"), ["i"], ["v"], buckets=5, direct_rows=0).collect()
     assert all(expected[("a", r["i"])] == r["cum_v"] for r in single)
