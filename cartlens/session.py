@@ -2,7 +2,8 @@
 
 The jobs never call ``getOrCreate`` themselves; callers own the session.  This
 helper is for command-line use and tests: adaptive execution with skew-join
-splitting, UTC session time, Arrow for Python functions, and no web UI.
+splitting, UTC session time, Arrow for Python functions, the RocksDB state
+store for streaming state, and no web UI.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming de-duplication keeps every seen id; RocksDB keeps that state
+    # on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -11,7 +11,7 @@ quarantine table instead of failing the job or vanishing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Header line of the card-holder export, exactly as written in each file.
@@ -22,9 +22,6 @@ CARD_HEADER = (
 
 HEADER, VALID, BAD = "header", "valid", "bad"
 
-_INTEGER = "^-?[0-9]+$"
-
-
 def header_names(header: str, sep: str = ",") -> list[str]:
     """Column names of a header line, surrounding double quotes removed."""
     names = []
@@ -36,36 +33,53 @@ def header_names(header: str, sep: str = ",") -> list[str]:
     return names
 
 
-def _integer_fields(line: Column, n_fields: int, sep: str) -> tuple[Column, Column]:
-    """(is_valid, values): the line splits into exactly ``n_fields`` fields,
-    each an optional '-' and ASCII digits that fit a 64-bit integer once
-    leading and trailing spaces are removed."""
-    fields = F.transform(F.split(line, F.lit("\\Q" + sep + "\\E"), -1), lambda x: F.trim(x))
-    values = F.transform(fields, lambda x: x.try_cast("bigint"))
-    well_formed = F.forall(fields, lambda x: x.rlike(_INTEGER))
-    fits = F.forall(values, lambda v: v.isNotNull())
-    return (F.size(fields) == F.lit(n_fields)) & well_formed & fits, values
+def _line_pattern(n_fields: int, sep: str) -> str:
+    """A line of ``n_fields`` integers separated by ``sep``, each optionally
+    padded with spaces."""
+    field = " *-?[0-9]+ *"
+    return f"^{field}(\\Q{sep}\\E{field}){{{n_fields - 1}}}$"
 
 
 def classify_lines(
     lines: DataFrame, header: str = CARD_HEADER, line_col: str = "line", sep: str = ","
 ) -> DataFrame:
     """Adds ``kind`` ('header', 'valid' or 'bad') and one bigint column per
-    header name (NULL unless the line is valid) to a table of raw lines."""
+    header name (NULL unless the line is valid) to a table of raw lines.
+
+    A valid line has exactly as many fields as the header, each an optional
+    '-' and ASCII digits once leading and trailing spaces are removed, whose
+    value fits a 64-bit integer.  The shape is one regular expression over
+    the line; the values come from one split and a checked cast per field,
+    all inside generated code.
+    """
     names = header_names(header, sep)
     line = F.col(line_col)
-    ok, values = _integer_fields(line, len(names), sep)
+    shaped = lines.select(
+        "*",
+        line.rlike(_line_pattern(len(names), sep)).alias("__shape"),
+        F.split(line, F.lit("\\Q" + sep + "\\E"), -1).alias("__fields"),
+    )
+    parsed = shaped.select(
+        *[F.col(f"`{c}`") for c in lines.columns],
+        "__shape",
+        *[F.trim(F.get(F.col("__fields"), i)).try_cast("bigint").alias(f"__v{i}") for i in range(len(names))],
+    )
+    fits = F.lit(True)
+    for i in range(len(names)):
+        fits = fits & F.col(f"__v{i}").isNotNull()
     kind = (
         F.when(line == F.lit(header), F.lit(HEADER))
-        .when(ok, F.lit(VALID))
+        .when(F.col("__shape") & fits, F.lit(VALID))
         .otherwise(F.lit(BAD))
     )
-    typed = lines.withColumn("kind", kind)
-    return typed.withColumns(
-        {
-            name: F.when(F.col("kind") == F.lit(VALID), values[i])
+    typed = parsed.withColumn("kind", kind)
+    return typed.select(
+        *[F.col(f"`{c}`") for c in lines.columns],
+        "kind",
+        *[
+            F.when(F.col("kind") == F.lit(VALID), F.col(f"__v{i}")).alias(name)
             for i, name in enumerate(names)
-        }
+        ],
     )
 
 
