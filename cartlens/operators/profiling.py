@@ -31,6 +31,12 @@ def size_distribution(
     return sizes.groupBy(_q(size_col).alias(size_name)).agg(F.count(F.lit(1)).alias(count_name))
 
 
+def cart_size_distribution(sizes: DataFrame, size_col: str) -> DataFrame:
+    """``(goods_sum, user_num)``: how many rows (one per shopper) have each
+    cart size in ``size_col``."""
+    return size_distribution(sizes, size_col, "goods_sum", "user_num")
+
+
 def distinct_value_counts(
     df: DataFrame, cols: list[str], distinct_col: str, count_col: str = "count"
 ) -> DataFrame:
@@ -117,11 +123,30 @@ def missing_ratio(df: DataFrame) -> DataFrame:
     )
 
 
+def _balanced_sum(terms: list[Column]) -> Column:
+    if len(terms) == 1:
+        return terms[0]
+    mid = len(terms) // 2
+    return _balanced_sum(terms[:mid]) + _balanced_sum(terms[mid:])
+
+
 def row_missing_count(df: DataFrame, id_col: str, out_col: str = "n_missing") -> DataFrame:
     """``(id, n_missing)``: NULL cells per row over all columns; one output row
-    per input row."""
-    flags = F.array(*[_q(c).isNull() for c in df.columns])
-    return df.select(_q(id_col), F.size(F.filter(flags, lambda f: f)).alias(out_col))
+    per input row.  The count is a balanced sum of 0/1 flags (generated code,
+    shallow even for wide tables)."""
+    flags = [_q(c).isNull().cast("int") for c in df.columns]
+    return df.select(_q(id_col), _balanced_sum(flags).alias(out_col))
+
+
+def null_counts(df: DataFrame) -> DataFrame:
+    """``(column_name, n_null)`` per column, from one aggregate."""
+    return missing_counts(df).select("column_name", "n_null")
+
+
+def blank_counts(df: DataFrame) -> DataFrame:
+    """``(column_name, n_blank)``: cells equal to '' per column (0 for
+    columns that are not strings), from one aggregate."""
+    return missing_counts(df).select("column_name", "n_blank")
 
 
 def duplicate_audit(df: DataFrame) -> DataFrame:

@@ -117,6 +117,14 @@ def exact_quantiles(
     )
 
 
+def quartiles(df: DataFrame, cols: list[str], relative_error: float = 0.05) -> DataFrame:
+    """``(column_name, q1, q3)``: sketch quartiles at ``relative_error``, or
+    exact quartiles when it is 0."""
+    if relative_error == 0:
+        return exact_quantiles(df, cols)
+    return approx_quantiles(df, cols, relative_error=relative_error)
+
+
 def iqr_bounds(quartiles: DataFrame, k: float = 1.5) -> DataFrame:
     """Adds Tukey fences ``lower = q1 - k * iqr`` and ``upper = q3 + k * iqr``
     to a ``(column_name, q1, q3)`` table."""

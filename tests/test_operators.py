@@ -284,3 +284,19 @@ def test_running_total_with_and_without_partitions(spark):
     assert all(expected[(r["p"], r["i"])] == r["cum_v"] for r in out)
     single = running_total(df.where("p = 'a'"), ["i"], ["v"], buckets=5, direct_rows=0).collect()
     assert all(expected[("a", r["i"])] == r["cum_v"] for r in single)
+
+
+def test_inventory_helpers(spark):
+    from cartlens.operators.profiling import blank_counts, cart_size_distribution, null_counts
+    from cartlens.operators.quantiles import quartiles
+    from cartlens.sources.ratings import unpivot_ratings
+
+    df = spark.createDataFrame(BLANKS, "BoolCin string, BoolCi string, BoolC string, Bool string, Boo string, Bo string, n long")
+    assert {r[0]: r[1] for r in null_counts(df).collect()}["Bo"] == 5
+    assert {r[0]: r[1] for r in blank_counts(df).collect()}["Bool"] == 1
+    carts = spark.createDataFrame([(n, s) for n, s in zip("abcdefg", [20, 30, 40, 50, 20, 30, 20])], "name string, goodSum long")
+    assert sorted(tuple(r) for r in cart_size_distribution(carts, "goodSum").collect()) == [(20, 3), (30, 2), (40, 1), (50, 1)]
+    people = spark.createDataFrame(PEOPLE_OUTLIERS, OUT_SCHEMA)
+    assert quartiles(people, ["age"], 0).first()["q1"] == 28.0
+    sheet = spark.createDataFrame([(1, 1.0, 2.0, 3.0, None, None, None)], "row_no long, u1 double, i1 double, r1 double, u2 double, i2 double, r2 double")
+    assert unpivot_ratings(sheet).count() == 1
