@@ -41,3 +41,29 @@ def build_session(
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def scale_conf(
+    input_bytes: int,
+    executor_cores: int,
+    executors: int,
+    target_partition_bytes: int = 128 * 1024 * 1024,
+) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on ``executors`` x
+    ``executor_cores`` slots.
+
+    * Shuffles start with enough partitions that each holds about
+      ``target_partition_bytes`` of the input (at least two waves of tasks);
+      adaptive execution then coalesces small ones and splits skewed ones.
+    * Parquet scans read splits of the same size, so one scan task's rows
+      fit comfortably in an executor slot's memory.
+    """
+    slots = max(1, executor_cores * executors)
+    partitions = max(2 * slots, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
+    }

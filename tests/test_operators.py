@@ -300,3 +300,12 @@ def test_inventory_helpers(spark):
     assert quartiles(people, ["age"], 0).first()["q1"] == 28.0
     sheet = spark.createDataFrame([(1, 1.0, 2.0, 3.0, None, None, None)], "row_no long, u1 double, i1 double, r1 double, u2 double, i2 double, r2 double")
     assert unpivot_ratings(sheet).count() == 1
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from cartlens.session import scale_conf
+
+    conf = scale_conf(100 * 2**40, executor_cores=8, executors=1000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
+    small = scale_conf(10 * 2**20, executor_cores=4, executors=2)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
