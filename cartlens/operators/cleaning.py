@@ -37,23 +37,23 @@ def _balanced_sum(terms: list[Column]) -> Column:
     return _balanced_sum(terms[:mid]) + _balanced_sum(terms[mid:])
 
 
-def present_count(df: DataFrame) -> Column:
-    """Number of present cells of a row: NULL and floating NaN are missing,
-    empty strings and spaces are present."""
+def present_count(df: DataFrame, nan_is_missing: bool = True) -> Column:
+    """Number of present cells of a row: NULL (and, by default, floating
+    NaN) is missing; empty strings and spaces are present."""
     flags = []
     for field in df.schema.fields:
         c = _q(field.name)
         ok = c.isNotNull()
-        if isinstance(field.dataType, (FloatType, DoubleType)):
+        if nan_is_missing and isinstance(field.dataType, (FloatType, DoubleType)):
             ok = ok & ~F.isnan(c)
         flags.append(ok.cast("int"))
     return _balanced_sum(flags) if flags else F.lit(0)
 
 
-def drop_sparse_rows(df: DataFrame, min_present: int = 3) -> DataFrame:
-    """Rows with at least ``min_present`` present cells; NULL and floating NaN
-    are missing, empty strings are present."""
-    return df.where(present_count(df) >= F.lit(min_present))
+def drop_sparse_rows(df: DataFrame, min_present: int = 3, nan_is_missing: bool = True) -> DataFrame:
+    """Rows with at least ``min_present`` present cells; NULL (and, by
+    default, floating NaN) is missing, empty strings are present."""
+    return df.where(present_count(df, nan_is_missing) >= F.lit(min_present))
 
 
 def column_means(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -178,16 +178,17 @@ IMPUTE_PROFILES_SQL = _impute_sql("SELECT * FROM shoppers", SHOPPER_COLUMNS)
 
 
 def repair_profiles(df: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """The profile repair job: audit missing values, drop income, drop sparse
-    rows, fill gaps (means over the kept rows, 'missing' for gender) and
-    write the repaired table.  Returns the written tables."""
+    """The profile repair job: audit missing values, drop income, drop rows
+    with fewer than three non-NULL cells, fill gaps (means over the kept
+    rows, 'missing' for gender) and write the repaired table.  Returns the
+    written tables."""
     written = {
         "row_missing_counts": write_table(
             row_missing_count(df, "user_id"), f"{out_dir}/reports/row_missing_counts"
         ),
         "missing_ratios": write_table(missing_ratio(df), f"{out_dir}/reports/missing_ratios"),
     }
-    kept = _kept_for_repair(df)
+    kept = drop_sparse_rows(drop_features(df, ["income"]), min_present=3, nan_is_missing=False)
     repaired = impute_missing(kept, BODY_COLUMNS, constants={"gender": MISSING_GENDER})
     written["profiles"] = write_table(repaired, f"{out_dir}/profiles")
     return written
@@ -200,7 +201,13 @@ def profile_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return run["profiles"]
 
 
-PROFILE_REPAIR_SQL = _impute_sql(_KEPT_SQL, _REPAIR_COLUMNS)
+_KEPT_NON_NULL_SQL = (
+    "SELECT * EXCLUDE (income) FROM shoppers WHERE "
+    + " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in _REPAIR_COLUMNS)
+    + " >= 3"
+)
+
+PROFILE_REPAIR_SQL = _impute_sql(_KEPT_NON_NULL_SQL, _REPAIR_COLUMNS)
 
 
 # --------------------------------------------------------------------------
