@@ -7,7 +7,6 @@ import math
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from cartlens.functions.calendar import calendar_parts, period_label
 from cartlens.functions.text import contains_flag, normalized_token
