@@ -308,3 +308,13 @@ def test_scale_conf_sizes_partitions_from_input():
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
     small = scale_conf(10 * 2**20, executor_cores=4, executors=2)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_command_line_lists_every_job(capsys):
+    from cartlens.__main__ import jobs, main
+
+    names = set(jobs())
+    assert {"recommend_top_n", "cart_size_distribution", "card_export_ingest", "approx_item_price_fences"} <= names
+    assert "current_ratings" in names and "actions" in names
+    assert main(["list"]) == 0
+    assert "recommend_top_n:" in capsys.readouterr().out
