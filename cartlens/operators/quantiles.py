@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators.profiling import nan_to_null
 from cartlens.operators.windows import running_total
+from cartlens.storage import shared_dir
 
 
 def _q(name: str) -> Column:
@@ -97,7 +98,11 @@ def exact_quantiles(
     number of distinct values per column up to which the running counts use
     a plain window (see :func:`running_total`)."""
     cells = long_values(df, cols).where(F.col("value").isNotNull())
-    hist = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    # The histogram (one row per distinct value) is written once: the size
+    # check, the running counts and the column sizes all read it, so the
+    # input is scanned a single time.
+    shared_dir(df.sparkSession)
+    hist = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")).checkpoint(eager=True)
     cum = running_total(
         hist, ["value"], ["cnt"], partition_cols=["column_name"], direct_rows=direct_rows
     )

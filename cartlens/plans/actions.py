@@ -29,7 +29,7 @@ from cartlens.operators.profiling import (
 from cartlens.operators.quantiles import approx_quantiles, exact_quantiles, iqr_bounds
 from cartlens.operators.udfs import apply_scalar
 from cartlens.sources.tables import ITEM_CATALOG, SHOP_ACTIONS, read_table
-from cartlens.storage import new_run_dir, write_table
+from cartlens.storage import new_run_dir, shared_dir, write_table
 
 # Mobile item pages start with this prefix; redirect links embed it mid-string.
 ITEM_PAGE_MARKER = "https://m.shopdemo.example/item/"
@@ -369,7 +369,10 @@ def _activity(df: DataFrame, key: str) -> DataFrame:
 
 
 def _activity_outliers(df: DataFrame, key: str) -> DataFrame:
-    activity = _activity(df, key)
+    # One row per key, written once: the quartiles and the final filter both
+    # read it instead of each re-reading the whole log.
+    shared_dir(df.sparkSession)
+    activity = _activity(df, key).checkpoint(eager=True)
     bounds = iqr_bounds(exact_quantiles(activity, ["n_actions"]))
     fences = bounds.select(F.struct("lower", "upper")).scalar()
     v = F.col("n_actions")
