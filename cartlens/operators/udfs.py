@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from cartlens.workers import ship_package
+
 
 def apply_scalar(
     df: DataFrame,
@@ -23,6 +25,7 @@ def apply_scalar(
 ) -> DataFrame:
     """Adds ``out_col = fn(*cols)`` evaluated row by row in Python, with rows
     shipped to the Python workers in Arrow batches."""
+    ship_package(df.sparkSession)
     udf = F.udf(fn, return_type, useArrow=True)
     return df.withColumn(out_col, udf(*[F.col(f"`{c}`") for c in cols]))
 
@@ -43,6 +46,7 @@ def apply_grouped(
     reuses this partitioning, so no second shuffle is added.
     """
     spark = df.sparkSession
+    ship_package(spark)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     cols = [F.col(f"`{k}`") for k in keys]
     return df.repartition(parts, *cols).groupBy(*cols).applyInPandas(fn, schema)
