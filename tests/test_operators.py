@@ -318,3 +318,14 @@ def test_command_line_lists_every_job(capsys):
     assert "current_ratings" in names and "actions" in names
     assert main(["list"]) == 0
     assert "recommend_top_n:" in capsys.readouterr().out
+
+
+def test_hits_per_url_with_flags(spark):
+    from cartlens.operators.profiling import value_counts
+
+    marker = "https://shop.example.com/item/"
+    rows = [(str(i), marker + str(n)) for i, n in enumerate([3954, 3955, 3956, 3956, 3954], start=1)]
+    df = spark.createDataFrame(rows, "id string, url string")
+    hits = {r["url"][-4:]: r["count"] for r in value_counts(df, ["url"]).collect()}
+    assert hits == {"3954": 2, "3955": 1, "3956": 2}
+    assert {r[0] for r in df.select(contains_flag("url", marker)).collect()} == {1}
