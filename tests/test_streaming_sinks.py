@@ -96,3 +96,23 @@ def test_cart_sizes_move_between_sizes(spark, tmp_path):
 def test_missing_counts_before_any_batch_are_zero(spark, tmp_path):
     out = S.missing_counts_table(spark, str(tmp_path / "nothing-yet"))
     assert [r["n_missing"] for r in out.collect()] == [0] * 7
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    from cartlens.streaming.changelog import compact_changelog
+
+    out = str(tmp_path / "log")
+    write = changelog_writer(out)
+    schema = StructType.fromDDL("k string, n long")
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [(None, 5)], [("b", 3)]]
+    for i, rows in enumerate(batches[:3]):
+        write(spark.createDataFrame(rows, schema), i)
+    assert compact_changelog(spark, out, schema, ["k"]) == 2
+    write(spark.createDataFrame(batches[3], schema), 3)
+    got = {r["k"]: r["n"] for r in latest_rows(spark, out, schema, ["k"]).collect()}
+    assert got == {"a": 2, "b": 3, None: 5}
+    assert compact_changelog(spark, out, schema, ["k"]) == 3
+    again = {r["k"]: r["n"] for r in latest_rows(spark, out, schema, ["k"]).collect()}
+    assert again == got
