@@ -7,6 +7,8 @@ micro-batch is replayed after a failure it replaces its own earlier output
 instead of adding to it.  :func:`latest_rows` reads the current value of every
 key: the row of the largest ``batch_id``.  The state store holds the running
 aggregates; the changelog only ever receives changed keys.
+:func:`compact_changelog` snapshots the current rows beside the changelog so
+that reads of a long-running stream skip the batches the snapshot covers.
 """
 
 from __future__ import annotations
