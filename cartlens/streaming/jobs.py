@@ -11,9 +11,10 @@ double-counting rows:
 * running aggregates go to a changelog (see :mod:`cartlens.streaming.changelog`)
   written per micro-batch, and readers take each key's latest row;
 * replayed copies of an action or request are dropped by streaming
-  de-duplication on the id, whose state remembers every id seen.  That state
-  grows with the number of distinct ids; run these jobs with the RocksDB
-  state store provider so it lives on local disk, not on the heap.
+  de-duplication on the id (:func:`drop_replays`).  By default the state
+  remembers every id seen, exact whatever the replay delay; it grows with
+  the number of distinct ids, so run with the RocksDB state store provider.
+  Given a ``replay_horizon``, state is bounded by the watermark instead.
 
 ``start_*`` functions start a query and return it; ``*_table`` functions read
 the current result.
@@ -44,6 +45,24 @@ def _trigger_kwargs(trigger: dict | None) -> dict:
     return trigger if trigger is not None else {"availableNow": True}
 
 
+def drop_replays(
+    stream: DataFrame, id_col: str, horizon: str | None = None, time_col: str | None = None
+) -> DataFrame:
+    """Keeps the first row of every id.
+
+    Without ``horizon`` the state remembers every id ever seen, which is
+    exact whatever the replay delay.  With ``horizon`` (such as "3 days") and
+    an arrival-time column ``time_col``, ids are remembered only until the
+    watermark passes them, which bounds the state; a copy arriving later than
+    that would be counted again.
+    """
+    if horizon is None:
+        return stream.dropDuplicates([id_col])
+    if time_col is None:
+        raise ValueError("a replay horizon needs the arrival-time column")
+    return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark([id_col])
+
+
 def read_arrivals(
     spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1
 ) -> DataFrame:
@@ -86,12 +105,16 @@ def _start_changelog(
 
 
 def start_action_dedup(
-    actions: DataFrame, checkpoint: str, output: str, trigger: dict | None = None
+    actions: DataFrame,
+    checkpoint: str,
+    output: str,
+    trigger: dict | None = None,
+    replay_horizon: str | None = None,
 ) -> StreamingQuery:
     """Writes each action once, the first time its id is seen, to a Parquet
     log at ``output`` (file sink, exactly once per micro-batch)."""
     return (
-        actions.dropDuplicates(["action_id"])
+        drop_replays(actions, "action_id", replay_horizon, "received_at")
         .writeStream.queryName("action_dedup")
         .format("parquet")
         .option("path", output)
@@ -115,10 +138,16 @@ _URL_HITS = StructType().add("url", "string").add("hits", "long")
 
 
 def start_url_hits(
-    actions: DataFrame, checkpoint: str, output: str, trigger: dict | None = None
+    actions: DataFrame,
+    checkpoint: str,
+    output: str,
+    trigger: dict | None = None,
+    replay_horizon: str | None = None,
 ) -> StreamingQuery:
-    """Keeps distinct actions per URL current."""
-    agg = actions.dropDuplicates(["action_id"]).groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
+    """Keeps distinct actions per URL current (see :func:`drop_replays` for
+    ``replay_horizon``)."""
+    unique = drop_replays(actions, "action_id", replay_horizon, "received_at")
+    agg = unique.groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
     return _start_changelog(agg, "url_hits", checkpoint, output, trigger)
 
 
@@ -132,14 +161,18 @@ _CART_SIZES = StructType().add("user_id", "long").add("goods_sum", "long")
 
 
 def start_cart_sizes(
-    actions: DataFrame, checkpoint: str, output: str, trigger: dict | None = None
+    actions: DataFrame,
+    checkpoint: str,
+    output: str,
+    trigger: dict | None = None,
+    replay_horizon: str | None = None,
 ) -> StreamingQuery:
     """Keeps every shopper's number of distinct add-to-cart actions
     current; the size distribution is derived when read."""
     carts = actions.where(
         F.col("user_id").isNotNull() & (normalized_token("action_type") == F.lit("cart"))
     )
-    agg = carts.dropDuplicates(["action_id"]).groupBy("user_id").agg(
+    agg = drop_replays(carts, "action_id", replay_horizon, "received_at").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("goods_sum")
     )
     return _start_changelog(agg, "cart_sizes", checkpoint, output, trigger)
@@ -155,10 +188,14 @@ _TYPE_COUNTS = StructType().add("action_type", "string").add("n_actions", "long"
 
 
 def start_action_type_counts(
-    actions: DataFrame, checkpoint: str, output: str, trigger: dict | None = None
+    actions: DataFrame,
+    checkpoint: str,
+    output: str,
+    trigger: dict | None = None,
+    replay_horizon: str | None = None,
 ) -> StreamingQuery:
     """Keeps distinct actions per normalised action type current."""
-    typed = actions.dropDuplicates(["action_id"]).select(
+    typed = drop_replays(actions, "action_id", replay_horizon, "received_at").select(
         normalized_token("action_type").alias("action_type")
     )
     agg = typed.groupBy("action_type").agg(F.count(F.lit(1)).alias("n_actions"))
@@ -206,10 +243,16 @@ _SLOT_COUNTS = StructType().add("slot", "string").add("n_requests", "long").add(
 
 
 def start_slot_click_counts(
-    requests: DataFrame, checkpoint: str, output: str, trigger: dict | None = None
+    requests: DataFrame,
+    checkpoint: str,
+    output: str,
+    trigger: dict | None = None,
+    replay_horizon: str | None = None,
 ) -> StreamingQuery:
-    """Keeps distinct requests and their clicks per slot current."""
-    agg = requests.dropDuplicates(["request_id"]).groupBy("slot").agg(
+    """Keeps distinct requests and their clicks per slot current; with
+    ``replay_horizon`` the serve time bounds the de-duplication state."""
+    timed = requests.withColumn("served_at", epoch_timestamp("request_time"))
+    agg = drop_replays(timed, "request_id", replay_horizon, "served_at").groupBy("slot").agg(
         F.count(F.lit(1)).alias("n_requests"), F.sum("clicked").cast("long").alias("n_clicks")
     )
     return _start_changelog(agg, "slot_click_counts", checkpoint, output, trigger)

@@ -116,3 +116,11 @@ def test_compacted_changelog_reads_the_same(spark, tmp_path):
     assert compact_changelog(spark, out, schema, ["k"]) == 3
     again = {r["k"]: r["n"] for r in latest_rows(spark, out, schema, ["k"]).collect()}
     assert again == got
+
+
+def test_bounded_replay_horizon_still_drops_near_copies(spark, tmp_path):
+    source, checkpoint, output = (str(tmp_path / p) for p in ("src", "ckpt", "out"))
+    _arrive(spark, source, BATCHES)
+    S.start_url_hits(S.action_stream(spark, source), checkpoint, output, replay_horizon="3 days").awaitTermination()
+    got = {r["url"]: r["hits"] for r in S.url_hits_table(spark, output).collect()}
+    assert got == {"a": 3, "b": 1, None: 1}
