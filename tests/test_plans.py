@@ -5,6 +5,7 @@ aggregates keyed by the id."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -79,3 +80,40 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_distinct_counts_shuffle_on_group_and_id(spark, data_root):
     plan = plan_of(actions.item_page_hits(spark, os.path.join(data_root, "sf0.001")))
     assert "hashpartitioning(url#" in plan and "action_id#" in plan.split("hashpartitioning(url#")[1].split(")")[0]
+
+
+def test_profiles_scan_their_table_once(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    for job in (profiles.missing_value_report, profiles.missing_ratios, profiles.duplicate_audit_report,
+                actions.action_log_missing_report, cards.card_statistics):
+        plan = plan_of(job(spark, data_dir))
+        scans = re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.MULTILINE)
+        assert len(scans) == 1, job.__name__
+
+
+def test_answers_do_not_depend_on_partitioning(spark, data_root):
+    from cartlens.operators.cleaning import dedup_except
+    from cartlens.operators.profiling import missing_ranking
+    from cartlens.operators.quantiles import exact_quantiles
+    from cartlens.operators.recommend import nearest_users
+    from cartlens.operators.windows import center_by_group
+
+    data_dir = os.path.join(data_root, "odd")
+    people = profiles.shoppers(spark, data_dir)
+    rates = ratings.current_ratings(spark, data_dir)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=str)
+
+    for n in (1, 7):
+        shuffled = people.repartition(n)
+        assert rows(exact_quantiles(shuffled, ["age", "height", "weight"])) == rows(
+            exact_quantiles(people, ["age", "height", "weight"])
+        )
+        assert rows(dedup_except(shuffled, ["user_id"])) == rows(dedup_except(people, ["user_id"]))
+        assert rows(missing_ranking(shuffled)) == rows(missing_ranking(people))
+        assert rows(nearest_users(rates.repartition(n), 2).select("user_id", "neighbor_id", "rank")) == rows(
+            nearest_users(rates, 2).select("user_id", "neighbor_id", "rank")
+        )
+        centered = rows(center_by_group(rates.repartition(n), ["user_id"], "rating").select("user_id", "item_id"))
+        assert centered == rows(rates.select("user_id", "item_id"))
