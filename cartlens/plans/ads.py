@@ -160,3 +160,25 @@ def ad_request_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AD_REQUEST_DEDUP_SQL = "SELECT DISTINCT * FROM ad_requests"
+
+
+def slot_overlap_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, clicks and click rate per placement slot and category
+    overlap value (NULL overlap a group of its own), each request counted
+    once: shows whether interest targeting pays off differently per slot."""
+    df = ad_requests(spark, data_dir)
+    per_request = df.select(
+        "request_id", "slot", token_overlap("user_cates", "ad_cates").alias("overlap"), "clicked"
+    ).distinct()
+    return per_request.groupBy("slot", "overlap").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.sum("clicked").cast("long").alias("n_clicks"),
+    ).withColumn("click_rate", F.col("n_clicks") / F.col("n_requests"))
+
+
+SLOT_OVERLAP_CLICK_RATE_SQL = f"""
+WITH r AS (SELECT DISTINCT request_id, slot, {_OVERLAP_EXPR} AS overlap, clicked FROM ad_requests)
+SELECT slot, overlap, count(*) AS n_requests, CAST(sum(clicked) AS BIGINT) AS n_clicks,
+       sum(clicked) / count(*) AS click_rate
+FROM r GROUP BY slot, overlap
+"""
