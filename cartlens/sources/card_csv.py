@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # Header line of the card-holder export, exactly as written in each file.
 CARD_HEADER = (
@@ -83,16 +84,26 @@ def classify_lines(
     )
 
 
+def _rows_of_kind(classified: DataFrame, kind: str, cols: list[str]) -> DataFrame:
+    """The rows of one kind, selected through a zero-or-one-element array
+    rather than a filter: a filter would be pushed below the parsing
+    projection and repeat the field parsing inside its condition."""
+    fields = [f for f in classified.schema.fields if f.name in set(cols)]
+    by_name = {f.name: f for f in fields}
+    element = StructType([by_name[c] for c in cols])
+    one = F.array(F.struct(*[F.col(f"`{c}`") for c in cols]))
+    none = F.array().cast(ArrayType(element))
+    return classified.select(F.inline(F.when(F.col("kind") == F.lit(kind), one).otherwise(none)))
+
+
 def valid_records(classified: DataFrame, header: str = CARD_HEADER, sep: str = ",") -> DataFrame:
     """The typed records of a classified line table, in header order."""
-    names = header_names(header, sep)
-    return classified.where(F.col("kind") == F.lit(VALID)).select(*[F.col(f"`{n}`") for n in names])
+    return _rows_of_kind(classified, VALID, header_names(header, sep))
 
 
 def bad_lines(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Lines that are neither a header copy nor a valid record."""
-    keep = keep or ["file_name", "line_no", "line"]
-    return classified.where(F.col("kind") == F.lit(BAD)).select(*keep)
+    return _rows_of_kind(classified, BAD, keep or ["file_name", "line_no", "line"])
 
 
 def read_integer_csv_lines(
