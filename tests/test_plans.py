@@ -117,3 +117,14 @@ def test_answers_do_not_depend_on_partitioning(spark, data_root):
         )
         centered = rows(center_by_group(rates.repartition(n), ["user_id"], "rating").select("user_id", "item_id"))
         assert centered == rows(rates.select("user_id", "item_id"))
+
+
+def test_null_filters_reach_the_scan(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    plan = plan_of(actions.cart_size_distribution(spark, data_dir))
+    assert "PushedFilters: [IsNotNull(user_id)]" in plan
+    assert "ReadSchema: struct<action_id:bigint,user_id:bigint,action_type:string>" in plan
+    plan = plan_of(actions.user_url_lists(spark, data_dir))
+    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(url)]" in plan
+    plan = plan_of(catalog.approx_item_price_fences(spark, data_dir))
+    assert "ReadSchema: struct<price:double>" in plan
