@@ -62,6 +62,8 @@ def test_calendar_fields_ignore_session_zone(spark):
         df = calendar_parts(spark.createDataFrame([(1, 1519401635)], "id long, t long"), "t")
         r = df.first()
         assert r["hour"] == 16 and r["iso_weekday"] == "5" and str(r["event_date"]) == "2018-02-23"
+        minute = spark.createDataFrame([(1519401161,)], "t long").select(period_label("t", "yyyy-mm HH"))
+        assert minute.first()[0] == "2018-52 15"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
