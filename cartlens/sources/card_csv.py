@@ -114,15 +114,19 @@ def read_integer_csv_lines(
     return valid_records(classified, header, sep), bad_lines(classified)
 
 
+def numbered_lines(whole_files: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` from a table of whole text files
+    (``value``, one row per file, as read with ``wholetext``); line numbers
+    are 1-based and exact because each file is split in one piece."""
+    with_name = whole_files.select(F.input_file_name().alias("file_name"), F.col("value"))
+    body = F.regexp_replace("value", "\\r?\\n\\z", "")
+    lines = with_name.select(
+        "file_name", F.posexplode(F.split(body, "\\r?\\n", -1)).alias("pos", "line")
+    )
+    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
 def read_integer_csv(spark, path: str, header: str = CARD_HEADER, sep: str = ","):
     """``(records, quarantine)`` of CSV text files at ``path``; each line is
-    tagged with its file and 1-based line number (files are read whole, one
-    task per file, so line numbers are exact)."""
-    raw = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value")
-    )
-    lines = raw.select(
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", "\\n$", ""), "\\r?\\n", -1)).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-    return read_integer_csv_lines(lines, header, sep)
+    tagged with its file and 1-based line number."""
+    return read_integer_csv_lines(numbered_lines(spark.read.text(path, wholetext=True)), header, sep)

@@ -34,7 +34,13 @@ from cartlens.operators.profiling import (
     missing_counts_long,
     rank_missing,
 )
-from cartlens.sources.card_csv import CARD_HEADER, bad_lines, classify_lines, valid_records
+from cartlens.sources.card_csv import (
+    CARD_HEADER,
+    bad_lines,
+    classify_lines,
+    numbered_lines,
+    valid_records,
+)
 from cartlens.sources.tables import AD_REQUEST_SCHEMA, CARD_LINE_SCHEMA, SHOP_ACTION_SCHEMA
 from cartlens.streaming.changelog import changelog_writer, latest_rows, read_changelog
 
@@ -84,9 +90,21 @@ def ad_request_stream(spark: SparkSession, source_dir: str, files_per_batch: int
 
 
 def card_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Arriving Parquet tables of raw lines ``(file_name, line_no, line)``."""
     return read_arrivals(spark, source_dir, CARD_LINE_SCHEMA, files_per_batch)
 
 
+def card_csv_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Arriving CSV export files, each read whole and cut into numbered
+    lines ``(file_name, line_no, line)``, so all lines of a file arrive in
+    the same micro-batch."""
+    files = (
+        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        .text(source_dir, wholetext=True)
+    )
+    return numbered_lines(files)
+
+
 def _start_changelog(
     agg: DataFrame, name: str, checkpoint: str, output: str, trigger: dict | None
 ) -> StreamingQuery:

@@ -124,3 +124,20 @@ def test_bounded_replay_horizon_still_drops_near_copies(spark, tmp_path):
     S.start_url_hits(S.action_stream(spark, source), checkpoint, output, replay_horizon="3 days").awaitTermination()
     got = {r["url"]: r["hits"] for r in S.url_hits_table(spark, output).collect()}
     assert got == {"a": 3, "b": 1, None: 1}
+
+
+def test_card_csv_files_stream_into_cards_and_quarantine(spark, tmp_path):
+    from cartlens.sources.card_csv import CARD_HEADER
+
+    source = tmp_path / "landing"
+    source.mkdir()
+    # made-up export files for the test: records, a header copy and broken lines
+    (source / "a.csv").write_text(f"{CARD_HEADER}\n1,1,3,1,100,4,0,50,0\n2,2,5,2, 300,9,1,60,1\n{CARD_HEADER}\n3,1,3,1,n/a,4,0,50,0\n")
+    checkpoint, output = str(tmp_path / "ckpt"), str(tmp_path / "out")
+    S.start_card_ingest(S.card_csv_stream(spark, str(source)), checkpoint, output).awaitTermination()
+    (source / "b.csv").write_text(f"{CARD_HEADER}\r\n4,1,3,1,5,4,0,50,0\r\n\r\n")
+    S.start_card_ingest(S.card_csv_stream(spark, str(source)), checkpoint, output).awaitTermination()
+    cards = sorted((r["custID"], r["balance"]) for r in S.ingested_cards(spark, output).collect())
+    assert cards == [(1, 100), (2, 300), (4, 5)]
+    bad = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["line"]) for r in S.quarantined_lines(spark, output).collect())
+    assert bad == [("a.csv", 5, "3,1,3,1,n/a,4,0,50,0"), ("b.csv", 3, "")]
