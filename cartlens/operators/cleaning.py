@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     ShortType,
 )
 
-from cartlens.operators.profiling import nan_to_null
+from cartlens.operators.profiling import balanced_sum, nan_to_null
 
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 
@@ -29,14 +29,6 @@ def drop_features(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.drop(*cols)
 
 
-def _balanced_sum(terms: list[Column]) -> Column:
-    """Sum of many columns as a balanced tree (shallow for wide tables)."""
-    if len(terms) == 1:
-        return terms[0]
-    mid = len(terms) // 2
-    return _balanced_sum(terms[:mid]) + _balanced_sum(terms[mid:])
-
-
 def present_count(df: DataFrame, nan_is_missing: bool = True) -> Column:
     """Number of present cells of a row: NULL (and, by default, floating
     NaN) is missing; empty strings and spaces are present."""
@@ -47,7 +39,7 @@ def present_count(df: DataFrame, nan_is_missing: bool = True) -> Column:
         if nan_is_missing and isinstance(field.dataType, (FloatType, DoubleType)):
             ok = ok & ~F.isnan(c)
         flags.append(ok.cast("int"))
-    return _balanced_sum(flags) if flags else F.lit(0)
+    return balanced_sum(flags) if flags else F.lit(0)
 
 
 def drop_sparse_rows(df: DataFrame, min_present: int = 3, nan_is_missing: bool = True) -> DataFrame:

@@ -123,11 +123,12 @@ def missing_ratio(df: DataFrame) -> DataFrame:
     )
 
 
-def _balanced_sum(terms: list[Column]) -> Column:
+def balanced_sum(terms: list[Column]) -> Column:
+    """Sum of many columns as a balanced tree (shallow for wide tables)."""
     if len(terms) == 1:
         return terms[0]
     mid = len(terms) // 2
-    return _balanced_sum(terms[:mid]) + _balanced_sum(terms[mid:])
+    return balanced_sum(terms[:mid]) + balanced_sum(terms[mid:])
 
 
 def row_missing_count(df: DataFrame, id_col: str, out_col: str = "n_missing") -> DataFrame:
@@ -135,7 +136,7 @@ def row_missing_count(df: DataFrame, id_col: str, out_col: str = "n_missing") ->
     per input row.  The count is a balanced sum of 0/1 flags (generated code,
     shallow even for wide tables)."""
     flags = [_q(c).isNull().cast("int") for c in df.columns]
-    return df.select(_q(id_col), _balanced_sum(flags).alias(out_col))
+    return df.select(_q(id_col), balanced_sum(flags).alias(out_col))
 
 
 def null_counts(df: DataFrame) -> DataFrame:

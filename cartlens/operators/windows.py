@@ -16,8 +16,9 @@ def _q(name: str) -> Column:
 def center_by_group(
     df: DataFrame, keys: list[str], value_col: str, out_col: str | None = None
 ) -> DataFrame:
-    """Each value minus the mean of its group (NaN skipped in the mean); every
-    row is kept, NULL keys form a group.
+    """Each value minus the mean of its group; every row is kept, NULL keys
+    form a group.  NaN is treated as missing: skipped in the mean and NULL
+    in the output, as a pandas group function returns it.
 
     Means come from a grouped aggregate (combined map-side) joined back on the
     keys, not from a window: a window would put all rows of a hot key into one
@@ -33,7 +34,7 @@ def center_by_group(
     joined = df.join(means, on=on, how="inner")
     return joined.select(
         *[_q(c) for c in df.columns if c != out_col],
-        (_q(value_col).cast("double") - F.col("__mean")).alias(out_col),
+        (clean - F.col("__mean")).alias(out_col),
     )
 
 
