@@ -294,11 +294,16 @@ def start_hourly_actions(
 ) -> StreamingQuery:
     """Counts distinct actions per event-time hour (``create_time``).  An
     hour is final, and written once, when the watermark (latest event time
-    seen minus ``lateness``) passes its end; rows for an hour already behind
-    the watermark are dropped.  Copies within the lateness allowance are
-    counted once.  Output: Parquet at ``output`` via the file sink."""
+    seen minus ``lateness``) passes its end; rows whose event time is
+    already behind the watermark are dropped (judged, as Spark does for
+    chained stateful operators, against the watermark of the previous
+    micro-batch).  Copies are counted once; the de-duplication state is
+    bounded by the watermark.  Output: Parquet at ``output`` via the file sink."""
     timed = actions.withColumn("event_ts", epoch_timestamp("create_time"))
-    deduped = timed.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["action_id"])
+    # Copies are identical rows, so (id, event time) identifies an action.
+    # With the event time in the key the de-duplication drops rows behind
+    # the watermark itself and hands the same watermark on to the windows.
+    deduped = timed.withWatermark("event_ts", lateness).dropDuplicates(["action_id", "event_ts"])
     hourly = deduped.groupBy(F.window("event_ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_actions")
     )

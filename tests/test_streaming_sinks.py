@@ -141,3 +141,27 @@ def test_card_csv_files_stream_into_cards_and_quarantine(spark, tmp_path):
     assert cards == [(1, 100), (2, 300), (4, 5)]
     bad = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["line"]) for r in S.quarantined_lines(spark, output).collect())
     assert bad == [("a.csv", 5, "3,1,3,1,n/a,4,0,50,0"), ("b.csv", 3, "")]
+
+
+def _at(action_id, hh, mm):
+    import datetime
+
+    base = 1772323200  # 2026-03-01 00:00:00 UTC
+    return (action_id, 1, 10, "pv", base + hh * 3600 + mm * 60, datetime.datetime(2026, 3, 1), "u")
+
+
+def test_hourly_counts_drop_rows_later_than_the_allowance(spark, tmp_path):
+    source, checkpoint, output = (str(tmp_path / p) for p in ("src", "ckpt", "out"))
+    # Late rows are judged against the watermark of the batch before, as
+    # Spark does for chained stateful operators.
+    batches = [
+        [_at(1, 10, 5), _at(2, 11, 15), _at(3, 13, 40)],  # watermark -> 11:40
+        [_at(5, 12, 30), _at(3, 13, 40)],  # 12:30 is within the allowance; a copy
+        [_at(4, 9, 30), _at(7, 13, 50)],  # 9:30 is behind 11:40 and dropped
+        [_at(6, 20, 0)],  # watermark -> 18:00
+        [_at(8, 20, 10)],  # hours up to 17:00 are final
+    ]
+    _arrive(spark, source, batches)
+    S.start_hourly_actions(S.action_stream(spark, source), checkpoint, output, lateness="2 hours").awaitTermination()
+    got = {r["hour_start"].hour: r["n_actions"] for r in S.hourly_actions_table(spark, output).collect()}
+    assert got == {10: 1, 11: 1, 12: 1, 13: 2}
