@@ -107,10 +107,26 @@ def bad_lines(classified: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 
 def read_integer_csv_lines(
-    lines: DataFrame, header: str = CARD_HEADER, sep: str = ","
+    lines: DataFrame, header: str = CARD_HEADER, sep: str = ",", on_bad: str = "quarantine"
 ) -> tuple[DataFrame, DataFrame]:
-    """``(records, quarantine)`` of a raw line table."""
+    """``(records, quarantine)`` of a raw line table.
+
+    ``on_bad="fail"`` makes any bad line an error when the records are
+    computed (raised inside the tasks, naming the file and line), as a
+    strict loader would; the default sets bad lines aside instead.
+    """
     classified = classify_lines(lines, header, sep=sep)
+    if on_bad == "fail":
+        where = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
+        check = F.when(
+            F.col("kind") == F.lit(BAD),
+            F.raise_error(F.concat(F.lit("bad CSV line at "), where)),
+        )
+        checked = classified.select("*", check.alias("__check"))
+        records = valid_records(checked.where(F.col("__check").isNull()), header, sep)
+        return records, bad_lines(classified)
+    if on_bad != "quarantine":
+        raise ValueError("on_bad must be 'quarantine' or 'fail'")
     return valid_records(classified, header, sep), bad_lines(classified)
 
 
@@ -126,7 +142,10 @@ def numbered_lines(whole_files: DataFrame) -> DataFrame:
     return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
-def read_integer_csv(spark, path: str, header: str = CARD_HEADER, sep: str = ","):
+def read_integer_csv(
+    spark, path: str, header: str = CARD_HEADER, sep: str = ",", on_bad: str = "quarantine"
+):
     """``(records, quarantine)`` of CSV text files at ``path``; each line is
     tagged with its file and 1-based line number."""
-    return read_integer_csv_lines(numbered_lines(spark.read.text(path, wholetext=True)), header, sep)
+    lines = numbered_lines(spark.read.text(path, wholetext=True))
+    return read_integer_csv_lines(lines, header, sep, on_bad)

@@ -78,3 +78,16 @@ def test_reading_csv_files_numbers_lines_per_file(spark, tmp_path):
     bad = quarantine.collect()
     assert [(r["line_no"], r["line"]) for r in bad] == [(5, "5,x")]
     assert bad[0]["file_name"].endswith("one.csv")
+
+
+def test_strict_reading_fails_on_a_bad_line(spark, tmp_path):
+    from cartlens.sources.card_csv import read_integer_csv
+
+    # made-up export file for the test with one broken line
+    (tmp_path / "one.csv").write_text('"a","b"\n1,2\n3,x\n')
+    records, _ = read_integer_csv(spark, str(tmp_path), header='"a","b"', on_bad="fail")
+    with pytest.raises(Exception, match="bad CSV line at .*one.csv:3"):
+        records.collect()
+    (tmp_path / "one.csv").write_text('"a","b"\n1,2\n"a","b"\n3, 4\n')
+    records, _ = read_integer_csv(spark, str(tmp_path), header='"a","b"', on_bad="fail")
+    assert sorted(tuple(r) for r in records.collect()) == [(1, 2), (3, 4)]
