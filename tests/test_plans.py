@@ -128,3 +128,13 @@ def test_null_filters_reach_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(url)]" in plan
     plan = plan_of(catalog.approx_item_price_fences(spark, data_dir))
     assert "ReadSchema: struct<price:double>" in plan
+
+
+def test_similarity_has_no_item_self_join(spark, data_root):
+    from cartlens.operators.recommend import user_similarity
+
+    rates = ratings.current_ratings(spark, os.path.join(data_root, "sf0.001"))
+    plan = plan_of(user_similarity(rates, block_users=4))
+    assert "FlatMapGroupsInPandas" in plan
+    joins = [line for line in plan.splitlines() if "Join" in line and "item_id" in line]
+    assert not joins, joins
