@@ -7,9 +7,11 @@ Two quantile flavours:
   ``relative_error * n``.  Results may differ with partitioning.
 * :func:`exact_quantiles` returns ``v_k`` with ``k = max(1, ceil(p * n))`` over
   the sorted non-NULL values, always a value present in the column.  It counts
-  each distinct value (combined map-side), then finds the value whose running
-  count first reaches ``k`` with :func:`running_total`, so no task ever holds a
-  whole column.
+  each distinct value (combined map-side) into a histogram written once, then
+  finds the value whose running count first reaches ``k`` with
+  :func:`running_total`: one window per column when the column's distinct
+  values are few (checked), otherwise sketch-cut ranges with added offsets,
+  so no task ever holds a whole column.
 """
 
 from __future__ import annotations
