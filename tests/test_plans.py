@@ -135,6 +135,6 @@ def test_similarity_has_no_item_self_join(spark, data_root):
 
     rates = ratings.current_ratings(spark, os.path.join(data_root, "sf0.001"))
     plan = plan_of(user_similarity(rates, block_users=4))
-    assert "FlatMapGroupsInPandas" in plan
+    assert "FlatMapGroupsInArrow" in plan
     joins = [line for line in plan.splitlines() if "Join" in line and "item_id" in line]
     assert not joins, joins
