@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.llm.exact_dedup import exact_copies
 from cartlens.llm.license_scan import license_labels
+from cartlens.llm.near_dedup import near_duplicates
 from cartlens.llm.packing import packed_sequences
 from cartlens.llm.token_counts import token_counts
 from cartlens.sources.tables import read_table
@@ -38,3 +39,8 @@ def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document."""
     return token_counts(read_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of each document."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
