@@ -5,7 +5,7 @@ class, which takes part once, whatever its number of copies.  MinHash bands
 bring classes together in buckets.  Odd sketches, parity bitmaps of one MinHash
 sample per hash range, then estimate a pair's similarity from the number of
 differing bits, and only pairs that may reach the threshold are compared on
-their full sets.
+their full sets.  Sketches and sets are kept for classes that share a bucket.
 
 Buckets are not expanded into all pairs.  First every class is compared with
 its bucket's smallest id, which joins most of a large group.  Then, in buckets
@@ -59,18 +59,14 @@ def band_keys(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return keys
 
 
-def odd_sketches(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A parity bitmap per set, and how many samples went into it.
+def odd_sketch(values: np.ndarray) -> tuple[bytes, int]:
+    """The parity bitmap of a set of sorted hashes, and how many samples went into it.
 
     The smallest hash in each of _SAMPLES ranges is a sample; each flips one bit.
     """
-    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    place = rows * _SAMPLES + (values >> np.uint64(53)).astype(np.int64)
-    first = np.flatnonzero(np.diff(place, prepend=-1))
-    bit = (mixed(values[first] + np.uint64(1)) % np.uint64(_BITS)).astype(np.int64)
-    flips = np.bincount(rows[first] * _BITS + bit, minlength=(len(bounds) - 1) * _BITS)
-    bitmaps = np.packbits((flips & 1).astype(bool).reshape(-1, _BITS), axis=1)
-    return bitmaps, np.bincount(rows[first], minlength=len(bounds) - 1)
+    samples = values[np.flatnonzero(np.diff((values >> np.uint64(53)).astype(np.int64), prepend=-1))]
+    flips = np.bincount((mixed(samples + np.uint64(1)) % np.uint64(_BITS)).astype(np.int64), minlength=_BITS)
+    return np.packbits((flips & 1).astype(bool)).tobytes(), len(samples)
 
 
 def may_be_similar(differing, samples_a, samples_b, sizes_a, sizes_b, threshold: float):
@@ -91,7 +87,7 @@ def _bitmaps(column: pa.Array) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, set size, digest of the set, band keys, sketch and its number of samples."""
+    """doc_id, size and digest of the shingle set, and its band keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,68 +98,79 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                 keys = np.zeros((len(sizes), BANDS), np.int64)
                 if some.any():
                     keys[some] = band_keys(values, bounds[:-1][some]).view(np.int64)
-                bitmaps, samples = odd_sketches(values, bounds)
                 digests = [hashlib.blake2b(values[a:b].tobytes(), digest_size=16).digest() for a, b in zip(bounds[:-1], bounds[1:])]
                 lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), pa.array(keys.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes), pa.array(digests, pa.binary()), lists, pa.array([row.tobytes() for row in bitmaps], pa.binary()), pa.array(samples)],
-                    ["doc_id", "n_shingles", "digest", "bands", "sketch", "samples"],
+                    [part.column("doc_id"), pa.array(sizes), pa.array(digests, pa.binary()), lists], ["doc_id", "n_shingles", "digest", "bands"]
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary, samples long"
-    )
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
-def _sketched_pairs(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose sketches allow a similarity of `threshold`."""
+def _sets(docs: DataFrame, words: int) -> DataFrame:
+    """node, its full shingle set, sketch and the sketch's number of samples."""
 
-    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            differing = np.bitwise_count(_bitmaps(batch["sketch_a"]) ^ _bitmaps(batch["sketch_b"])).sum(1, dtype=np.int64)
-            sizes = (batch[name].to_numpy() for name in ("samples_a", "samples_b", "n_shingles_a", "n_shingles_b"))
-            yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(differing, *sizes, threshold)))
+            for part in slices(batch, "text"):
+                values, bounds = shingle_sets(part.column("text"), words)
+                sets = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+                sketches = [odd_sketch(one) for one in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("node"), pa.array([one.tobytes() for one in sets], pa.binary()), pa.array([x[0] for x in sketches], pa.binary()), pa.array([x[1] for x in sketches], pa.int64())],
+                    ["node", "shingles", "sketch", "samples"],
+                )
 
-    for end in ("a", "b"):
-        pairs = pairs.join(sketches.select(*(F.col(c).alias(end if c == "node" else f"{c}_{end}") for c in sketches.columns)), end)
-    return pairs.mapInArrow(test, "a long, b long")
+    return docs.select(F.col("doc_id").cast("long").alias("node"), "text").mapInArrow(build, "node long, shingles binary, sketch binary, samples long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the threshold."""
-    percent = round(100 * threshold)
+def similar_to(one: np.ndarray, others: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which of the non-empty sorted sets reach the similarity threshold to `one`."""
+    sizes = np.array([len(other) for other in others], np.int64)
+    joined = np.concatenate(others)
+    found = one[np.minimum(np.searchsorted(one, joined), len(one) - 1)] == joined
+    both = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * both >= round(100 * threshold) * (len(one) + sizes - both)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) that are similar, by sketches first and then by full sets."""
+
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text_a"):
-                (a, at), (b, bt) = (shingle_sets(part[name], words) for name in ("text_a", "text_b"))
-                keep = []
-                for i in range(part.num_rows):
-                    left, right = a[at[i] : at[i + 1]], b[bt[i] : bt[i + 1]]
-                    both = len(np.intersect1d(left, right, assume_unique=True))
-                    keep.append(100 * both >= percent * (len(left) + len(right) - both))
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            differing = np.bitwise_count(_bitmaps(batch["sketch_a"]) ^ _bitmaps(batch["sketch_b"])).sum(1, dtype=np.int64)
+            sizes = (batch[name].to_numpy() for name in ("samples_a", "samples_b", "size_a", "size_b"))
+            yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(differing, *sizes, threshold)))
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(ends, "node", "left_semi")
-    for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")), end)
-    return pairs.mapInArrow(compare, "a long, b long")
+    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = zip(batch["shingles_a"], batch["shingles_b"])
+            keep = [bool(similar_to(np.frombuffer(a.as_buffer(), np.uint64), [np.frombuffer(b.as_buffer(), np.uint64)], threshold)[0]) for a, b in sides]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    size = (F.octet_length("shingles") / 8).cast("long")
+    for columns, test in (({"sketch": F.col("sketch"), "samples": F.col("samples"), "size": size}, sketched), ({"shingles": F.col("shingles")}, confirmed)):
+        for end in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("node").alias(end), *(column.alias(f"{name}_{end}") for name, column in columns.items())), end)
+        pairs = pairs.mapInArrow(test, "a long, b long")
+    return pairs
 
 
-def _remaining_pairs(members: DataFrame, sketches: DataFrame, threshold: float, block: int) -> DataFrame:
-    """Pairs from different components of a bucket whose sketches allow a link.
+def _remaining_links(members: DataFrame, sets: DataFrame, threshold: float, block: int) -> DataFrame:
+    """Links between different components of a bucket.
 
     `members` has bucket, node and component.
     """
-    counted = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    counted = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
     buckets = (
         counted.groupBy("bucket")
-        .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("components"))
+        .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("components"), F.bit_xor("nodes").alias("nodes"))
         .where("components > 1")
+        # Similar texts often meet in several buckets with the same members; one is enough.
+        .dropDuplicates(["n", "nodes"])
         .select("bucket", F.col("main.component").alias("main"), F.ceil(F.col("n") / block).alias("columns"), F.ceil((F.col("n") - F.col("main.n")) / block).alias("rows"))
     )
-    open_members = members.join(buckets, "bucket").join(sketches, "node")
+    open_members = members.join(buckets, "bucket").join(sets, "node")
     place = F.xxhash64("node")
     # Each class outside the main component meets every class of its bucket in one block.
     outside = open_members.where("component != main").select(
@@ -175,22 +182,25 @@ def _remaining_pairs(members: DataFrame, sketches: DataFrame, threshold: float,
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
-        side = rows["outside"].to_numpy()
+        side, node, component, samples = (rows[name].to_numpy() for name in ("outside", "node", "component", "samples"))
         bitmaps = _bitmaps(rows["sketch"])
-        node, component, samples, sizes = (rows[name].to_numpy() for name in ("node", "component", "samples", "n_shingles"))
+        shingles = [np.frombuffer(one.as_buffer(), np.uint64) for one in rows["shingles"]]
+        sizes = np.array([len(one) for one in shingles])
         right = np.flatnonzero(~side)
         found = [np.zeros((0, 2), np.int64)]
         for i in np.flatnonzero(side):
             other = right[component[right] != component[i]]
             differing = np.bitwise_count(bitmaps[other] ^ bitmaps[i]).sum(1, dtype=np.int64)
-            near = other[may_be_similar(differing, samples[i], samples[other], sizes[i], sizes[other], threshold)]
-            found.append(np.stack([np.minimum(node[i], node[near]), np.maximum(node[i], node[near])], 1))
+            other = other[may_be_similar(differing, samples[i], samples[other], sizes[i], sizes[other], threshold)]
+            if len(other):
+                other = other[similar_to(shingles[i], [shingles[j] for j in other], threshold)]
+                found.append(np.stack([np.full(len(other), node[i]), node[other]], 1))
         pairs = np.concatenate(found)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    columns = ["bucket", "row", "column", "outside", "node", "component", *sketches.columns[1:]]
+    columns = ["bucket", "row", "column", "outside", "node", "component", *sets.columns[1:]]
     blocks = outside.select(*columns).unionByName(every.select(*columns))
-    return blocks.groupBy("bucket", "row", "column").applyInArrow(compare, "a long, b long").distinct()
+    return blocks.groupBy("bucket", "row", "column").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75, block: int = 2000) -> DataFrame:
@@ -216,19 +226,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75, bl
     banded = signed.select("digest", F.col("doc_id").alias("node"), "bands").join(classes, ["digest", "node"]).select("node", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     members = write_table(banded.join(buckets.drop("last"), "bucket").distinct(), f"{folder}/members")
-    involved = members.select("node").distinct()
-    sketches = signed.select(F.col("doc_id").alias("node"), "digest", "sketch", "samples", "n_shingles").join(classes, ["node", "digest"], "left_semi").drop("digest")
-    sketches = write_table(sketches.join(involved, "node", "left_semi"), f"{folder}/sketches")
-
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        """`pairs` are those that the sketches leave."""
-        return write_table(_confirmed(write_table(pairs, f"{folder}/{name}-pairs"), docs, words, threshold), f"{folder}/{name}-links")
+    involved = members.select(F.col("node").alias("doc_id")).distinct()
+    sets = write_table(_sets(docs.join(involved, "doc_id", "left_semi"), words), f"{folder}/sets")
 
     with_first = members.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = linked(_sketched_pairs(with_first, sketches, threshold), "first")
+    links = write_table(_linked(with_first, sets, threshold), f"{folder}/links")
     groups = write_table(connected_components(links), f"{folder}/groups")
     grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    more = linked(_remaining_pairs(grouped, sketches, threshold, block), "remaining")
+    more = write_table(_remaining_links(grouped, sets, threshold, block), f"{folder}/more-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
