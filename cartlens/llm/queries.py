@@ -5,12 +5,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartlens.llm.conversations import rendered_conversations
+from cartlens.llm.decontamination import contaminations
 from cartlens.llm.exact_dedup import exact_copies
+from cartlens.llm.factorization import held_out
+from cartlens.llm.language_mixture import languages, learned_languages
 from cartlens.llm.license_scan import license_labels
 from cartlens.llm.near_dedup import near_duplicates
 from cartlens.llm.packing import packed_sequences
+from cartlens.llm.quality import quality, quality_model
 from cartlens.llm.token_counts import token_counts
+from cartlens.llm.toxicity import toxicity, toxicity_model
 from cartlens.sources.tables import read_table
 
 #: File name of the tokenizer, in the folder that TOKENIZER_DIR names.
@@ -44,3 +51,39 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of each document."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the documents is held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    out = held_out(F.col("doc_id"), 5, 0)
+    labels = read_table(spark, data_dir, "labels").where(~out).select("doc_id", F.col("toxic").alias("label"))
+    scores = toxicity(docs.select("doc_id", "text"), toxicity_model(docs, labels))
+    return scores.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document; a quarter of the documents is held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    out = held_out(F.col("doc_id"), 4, 2)
+    labels = read_table(spark, data_dir, "labels").where(~out).select("doc_id", F.col("quality").alias("label"))
+    scores = quality(docs.select("doc_id", "text"), quality_model(docs, labels))
+    return scores.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document; a quarter of the documents is held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    out = held_out(F.col("doc_id"), 4, 2)
+    found = languages(docs, learned_languages(docs.where(~out)))
+    return found.select("doc_id", out.alias("held_out"), "lang_pred", "score", "lang_set")
+
+
+def training_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat conversations as training text, without snapshots of longer ones."""
+    return rendered_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the place of each."""
+    return contaminations(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

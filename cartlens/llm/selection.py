@@ -12,7 +12,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     Rows with a NULL doc_id cannot be named by a decision and stay.
     """
     ids = dropped.select(F.col("doc_id").alias("_dropped")).where("_dropped IS NOT NULL").distinct()
-    return docs.join(ids, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return docs.join(ids, docs["doc_id"] == ids["_dropped"], "left_anti")
 
 
 def once_per_id(docs: DataFrame) -> DataFrame:
