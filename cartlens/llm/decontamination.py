@@ -7,8 +7,8 @@ agree in at least one block, so a lookup by blocks misses none of them.  The
 windows found are confirmed by the exact similarity of their word shingles,
 weighted by how often each occurs.
 
-Windows with too few words of any item cannot reach the similarity; running
-counts leave them out before fingerprints are made.
+Windows with too few word pairs of any item cannot reach the similarity;
+running counts leave them out before fingerprints are made.
 """
 
 from __future__ import annotations
@@ -19,14 +19,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.words import NON_ALPHANUMERIC, hashed_words, mixed, shingled, slices
+from cartlens.llm.words import NON_ALPHANUMERIC, Words, hashed_words, mixed, shingled, slices
 from cartlens.workers import ship_package
 
 #: Bits in which a fingerprint may differ; a changed word in a short item flips about four.
 RADIUS = 11
+#: Words by which a copy may be longer or shorter than its item.
+SLACK = 2
 _BITS = np.arange(64, dtype=np.uint64)
 _BORDERS = np.linspace(0, 64, RADIUS + 2).astype(int)
 
@@ -49,6 +52,15 @@ def _blocks(fingerprints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _lowered(texts: pa.Array | pa.ChunkedArray) -> Words:
+    return hashed_words(pc.utf8_lower(texts), NON_ALPHANUMERIC)
+
+
+def _pairs(hashes: np.ndarray) -> np.ndarray:
+    """A hash for each word with the next one."""
+    return mixed(hashes[:-1] * np.uint64(3) + hashes[1:])
+
+
 def _bag(hashes: np.ndarray, words: int) -> Counter:
     return Counter(shingled(hashes, np.array([0, len(hashes)]), words)[0].tolist())
 
@@ -75,7 +87,7 @@ class ItemIndex:
 
     @classmethod
     def of(cls, items: pa.Table, words: int, threshold: float) -> ItemIndex:
-        found = hashed_words(items["text"].combine_chunks(), NON_ALPHANUMERIC)
+        found = _lowered(items["text"].combine_chunks())
         each = [found.hashes[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:])]
         some = [i for i, one in enumerate(each) if len(one)]
         each, ids = [each[i] for i in some], items["item_id"].to_pylist()
@@ -86,7 +98,7 @@ class ItemIndex:
         order = np.argsort(keys, kind="stable")
         return cls(
             [ids[i] for i in some], words, threshold, sizes, fingerprints, [_bag(one, words) for one in each],
-            np.unique(np.concatenate([np.zeros(0, np.uint64), *each])), keys[order], order // (RADIUS + 1),
+            np.unique(np.concatenate([np.zeros(0, np.uint64), *(_pairs(one) if len(one) > 1 else one for one in each)])), keys[order], order // (RADIUS + 1),
         )
 
     def __post_init__(self) -> None:
@@ -101,39 +113,58 @@ class ItemIndex:
         return out
 
     def _least_known(self, size: int) -> int:
-        """Words of a window that must occur in some item: similar runs of shingles cover them."""
-        if size <= self.words:
-            return size
-        return int(np.ceil(self.threshold * (size - self.words + 1))) + self.words - 1
+        """Pairs of a window that must occur in some item: similar runs of shingles cover them."""
+        whole = size - 1 if size <= self.words else int(np.ceil(self.threshold * (size - self.words + 1))) + self.words - 2
+        return max(whole - SLACK, 1)
 
     def _windows(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
         """Starts of windows that may hold an item, by window size."""
-        running = np.concatenate([[0], np.cumsum(self._in_vocabulary(hashes))])
+        running = np.concatenate([[0], np.cumsum(self._in_vocabulary(_pairs(hashes)), dtype=np.int32)]).astype(np.int32)
         row_end = np.repeat(bounds[1:], np.diff(bounds))
         for size in np.unique(self.sizes).tolist():
-            if size <= len(hashes):
-                at = np.flatnonzero(running[size:] - running[:-size] >= self._least_known(size))
-                at = at[at + size <= row_end[at]]
-                if len(at):
-                    yield at, size
+            if size > len(hashes):
+                continue
+            if size == 1:
+                at = np.flatnonzero(self._in_vocabulary(hashes))
+            else:
+                at = np.flatnonzero(running[size - 1 :] - running[: len(running) - size + 1] >= self._least_known(size))
+            at = at[at + size <= row_end[at]]
+            if len(at):
+                yield at, size
+
+    def _similarity(self, hashes: np.ndarray, start: int, end: int, item: int) -> float:
+        """The item's similarity to the words at `start`, up to `end` and as long as fits best."""
+        size = int(self.sizes[item])
+        best = weighted_similarity(self.bags[item], _bag(hashes[start : start + size], self.words))
+        if self.threshold / 2 < best < 1:
+            for other in range(max(size - SLACK, 1), size + SLACK + 1):
+                if other != size and start + other <= end:
+                    best = max(best, weighted_similarity(self.bags[item], _bag(hashes[start : start + other], self.words)))
+        return best
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, int, float]]:
         """Row, item number, first word and similarity of each item's best window in each text."""
-        found = hashed_words(texts, NON_ALPHANUMERIC)
+        found = _lowered(texts)
         best: dict[tuple[int, int], tuple[float, int]] = {}
+        known: dict[tuple[int, bytes], float] = {}  # repetitive texts hold the same window many times
         if not len(self.ids) or not len(found.hashes):
             return []
         for starts, size in self._windows(found.hashes, found.bounds):
             for at in np.array_split(starts, 1 + len(starts) // 50_000):
                 for start, item in self._near(found.hashes, at, size):
                     row = int(np.searchsorted(found.bounds, start, "right")) - 1
-                    similarity = weighted_similarity(self.bags[item], _bag(found.hashes[start : start + size], self.words))
+                    if best.get((row, item), (0.0, 0))[0] == 1:
+                        continue
+                    end = min(start + size + SLACK, int(found.bounds[row + 1]))
+                    window = item, found.hashes[start:end].tobytes()
+                    if (similarity := known.get(window)) is None:
+                        similarity = known[window] = self._similarity(found.hashes, start, end, item)
                     if similarity >= self.threshold and similarity > best.get((row, item), (0.0, 0))[0]:
                         best[row, item] = similarity, int(start - found.bounds[row])
         return [(row, item, start, similarity) for (row, item), (similarity, start) in sorted(best.items())]
 
     def _near(self, hashes: np.ndarray, at: np.ndarray, size: int) -> list[tuple[int, int]]:
-        """Windows and items of the same size whose fingerprints differ in at most RADIUS bits."""
+        """Windows and items of the same size whose fingerprints differ in at most RADIUS bits, the closest first."""
         if not len(at):
             return []
         # Running sums over the words that these windows cover.
@@ -150,8 +181,10 @@ class ItemIndex:
         counts = right - left
         window = np.repeat(np.arange(len(keys)) // (RADIUS + 1), counts)
         owner = self.owners[np.repeat(left - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
-        close = np.bitwise_count(fingerprints[window] ^ self.fingerprints[owner]) <= RADIUS
-        return sorted(set(zip(at[window[close]].tolist(), owner[close].tolist())))
+        distance = np.bitwise_count(fingerprints[window] ^ self.fingerprints[owner])
+        close = distance <= RADIUS
+        found = set(zip(distance[close].tolist(), at[window[close]].tolist(), owner[close].tolist()))
+        return [(start, item) for _, start, item in sorted(found)]
 
 
 def _indexes(benchmark: DataFrame, words: int, threshold: float, most_bytes: int) -> Iterator[ItemIndex]:
@@ -165,9 +198,10 @@ def _indexes(benchmark: DataFrame, words: int, threshold: float, most_bytes: int
 def contaminations(docs: DataFrame, benchmark: DataFrame, words: int = 5, threshold: float = 0.75, most_bytes: int = 16 << 20) -> DataFrame:
     """The benchmark items (item_id, text) that occur in documents, wherever in the text.
 
-    An item occurs where a window of its number of words has a weighted
-    similarity of `threshold` or more in shingles of `words` words.  Words are
-    runs of letters, digits and non-ASCII characters, without the case of A-Z.
+    An item occurs where a window of its number of words, or SLACK more or
+    fewer, has a weighted similarity of `threshold` or more in shingles of
+    `words` words.  Words are runs of letters, digits and non-ASCII characters
+    in lower case.
     Items and texts without words, or NULL, match nothing; repeated rows are
     reported again.
 
