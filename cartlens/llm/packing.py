@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.pieces import PieceTable
+from cartlens.llm.pieces import TextEncoder
 from cartlens.storage import new_run_dir, write_table
 from cartlens.workers import ship_package
 
@@ -110,7 +110,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int =
     ship_package(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(tokenizer_file)
+        table = TextEncoder(tokenizer_file)
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
             for row, text in enumerate(batch.column("text")):

@@ -1,10 +1,10 @@
-"""Token ids of texts, tokenizing each distinct piece of text once.
+"""Token ids and token counts of texts for byte-level BPE tokenizers.
 
 A byte-level BPE tokenizer first cuts a text into pieces (words with their
 leading space, numbers, punctuation) and then tokenizes each piece by itself.
-Pieces repeat often, so a table of distinct pieces replaces most of that work.
-The tokenizer itself remains the authority: it fills the table, and texts
-with characters whose class differs between regex engines go to it whole.
+Ranks taken from the tokenizer's own vocabulary give the same ids several times
+faster.  Texts with special tokens, or with characters whose class differs
+between regex engines, go to the tokenizer itself.
 """
 
 from __future__ import annotations
@@ -13,94 +13,83 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
-#: The piece pattern of byte-level BPE tokenizers, for the characters below.
+#: The piece pattern of byte-level BPE tokenizers.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for Python, for the characters below.
 _PIECE = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 #: Any character outside blocks in which Python and the tokenizer agree on letters, digits and spaces.
 _UNSURE = re.compile("[^\t-\r -\xb1\xbf-৳‐-⁯₊-⅏←-⏿─-❵ぁ-㆏㐀-ꀀ가-힣]")
 #: Between these two letters a piece always ends, so a long text can be cut there.
 _CUT = re.compile(r"(?<=[a-zA-Z]) (?=[a-zA-Z])")
 _LONG = 1 << 20
-_MOST_PIECES = 300_000
+_MOST_PIECES = 200_000
 
 
-class PieceTable(dict):
-    """Maps distinct pieces to numbers and keeps the token ids of each.
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if printable, else one from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(0x100) if b not in printable)
+    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
-    With `keep_ids` off, only the number of ids is kept.
-    """
 
-    def __init__(self, tokenizer_file: str, keep_ids: bool = True):
-        super().__init__()
+class TextEncoder:
+    """Encodes texts as the tokenizer of a file does, without special tokens added."""
+
+    def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.keep_ids = keep_ids
-        self._reset()
+        letters = _byte_letters()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in self.special}
+        self.fast = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def parts(self, text: str) -> Iterator[tuple[str, bool]]:
+        """The text in parts that are tokenized by themselves, and whether ranks serve for a part."""
+        start = 0
+        while start < len(text):
+            cut = _CUT.search(text, start + _LONG) if len(text) - start > _LONG else None
+            part = text[start : cut.start()] if cut else text[start:]
+            yield part, not (_UNSURE.search(part) or any(token in part for token in self.special))
+            start += len(part)
+
+    def slowly(self, part: str) -> list[int]:
+        return self.tokenizer.encode(part, add_special_tokens=False).ids
+
+    def encode(self, text: str) -> np.ndarray:
+        found = [self.fast.encode_to_numpy(part, disallowed_special=()) if sure else np.array(self.slowly(part), np.uint32) for part, sure in self.parts(text)]
+        return np.concatenate([np.zeros(0, np.uint32), *found])
+
 
-    def _reset(self) -> None:
-        self.clear()
-        self.fresh: list[str] = []
-        self.counts = np.zeros(0, np.int64)
-        self.starts = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+class PieceCounts(dict):
+    """Numbers distinct pieces of text and counts the tokens of each once."""
+
+    def __init__(self, tokenizer_file: str):
+        super().__init__()
+        self.encoder = TextEncoder(tokenizer_file)
+        self.counts = np.zeros(2 * _MOST_PIECES, np.int64)
 
     def __missing__(self, piece: str) -> int:
         self[piece] = number = len(self)
-        self.fresh.append(piece)
+        if number == len(self.counts):
+            self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
+        self.counts[number] = len(self.encoder.fast.encode_ordinary(piece))
         return number
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _tokenize_fresh(self) -> None:
-        if not self.fresh:
-            return
-        found = self._encode(self.fresh)
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        self.counts = np.concatenate([self.counts, counts])
-        if self.keep_ids:
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, counts.sum())])
-        self.fresh = []
-
-    def _parts(self, text: str) -> Iterator[str]:
-        start = 0
-        while len(text) - start > _LONG and (cut := _CUT.search(text, start + _LONG)):
-            yield text[start : cut.start()]
-            start = cut.start()
-        yield text[start:]
-
-    def _numbers(self, part: str) -> np.ndarray | None:
-        """The part's pieces as numbers; None if the tokenizer has to cut it."""
-        if _UNSURE.search(part) or any(token in part for token in self.special):
-            return None
-        if len(self) > _MOST_PIECES:
-            self._reset()
-        found = _PIECE.findall(part)
-        numbers = np.fromiter(map(self.__getitem__, found), np.int64, len(found))
-        self._tokenize_fresh()
-        return numbers
-
     def count(self, text: str) -> int:
+        """Tokens of the text: those of each piece times its frequency."""
         total = 0
-        for part in self._parts(text):
-            numbers = self._numbers(part)
-            total += len(self._encode([part])[0]) if numbers is None else int(self.counts[numbers].sum())
-        return total
-
-    def encode(self, text: str) -> np.ndarray:
-        """The text's token ids, as the tokenizer gives them."""
-        out = []
-        for part in self._parts(text):
-            numbers = self._numbers(part)
-            if numbers is None:
-                out.append(np.array(self._encode([part])[0], np.uint32))
+        for part, sure in self.encoder.parts(text):
+            if not sure:
+                total += len(self.encoder.slowly(part))
                 continue
-            counts = self.counts[numbers]
-            ends = np.cumsum(counts)
-            total = int(ends[-1]) if len(ends) else 0
-            out.append(self.ids[np.repeat(self.starts[numbers] - ends + counts, counts) + np.arange(total)])
-        return out[0] if len(out) == 1 else np.concatenate(out)
+            if len(self) > _MOST_PIECES:
+                self.clear()
+            pieces = _PIECE.findall(part)
+            numbers = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
+            total += int(self.counts[numbers].sum())
+        return total

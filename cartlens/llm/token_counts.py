@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.pieces import PieceTable
+from cartlens.llm.pieces import PieceCounts
 from cartlens.workers import ship_package
 
 
@@ -26,7 +26,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(tokenizer_file, keep_ids=False)
+        table = PieceCounts(tokenizer_file)
         for batch in batches:
             counts = np.fromiter((table.count(text.as_py()) for text in batch.column("text")), np.int64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(counts)], ["doc_id", "n_bytes", "n_tokens"])
