@@ -36,9 +36,9 @@ def header_names(header: str, sep: str = ",") -> list[str]:
 
 def _line_pattern(n_fields: int, sep: str) -> str:
     """A line of ``n_fields`` integers separated by ``sep``, each optionally
-    padded with spaces."""
+    padded with spaces.  ``\\z`` also rejects a line break at the very end."""
     field = " *-?[0-9]+ *"
-    return f"^{field}(\\Q{sep}\\E{field}){{{n_fields - 1}}}$"
+    return f"^{field}(\\Q{sep}\\E{field}){{{n_fields - 1}}}\\z"
 
 
 def classify_lines(
