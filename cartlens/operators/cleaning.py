@@ -109,6 +109,9 @@ def dedup_except(df: DataFrame, ignore: list[str]) -> DataFrame:
     tasks that read it rather than in the one task that owns its key.
     """
     rest = [c for c in df.columns if c not in set(ignore)]
+    if len(ignore) == 1:  # a plain minimum keeps the hash aggregate
+        out = df.groupBy(*[_q(c) for c in rest]).agg(F.min(_q(ignore[0])).alias(ignore[0]))
+        return out.select(*[_q(c) for c in df.columns])
     kept = F.min(F.struct(*[_q(c) for c in ignore])).alias("__kept")
     out = df.groupBy(*[_q(c) for c in rest]).agg(kept)
     return out.select(

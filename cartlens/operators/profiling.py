@@ -217,7 +217,11 @@ def pearson_corr(df: DataFrame, x: str, y: str, out_col: str = "corr") -> DataFr
     sxy = F.regr_sxy(ys, xs)
     sxx = F.regr_sxx(ys, xs)
     syy = F.regr_syy(ys, xs)
-    return df.agg(F.try_divide(sxy, F.sqrt(sxx * syy)).alias(out_col))
+    both = xs.isNotNull() & ys.isNotNull()
+    # Merged partial sums of a constant column may leave a tiny variance, so
+    # constancy is read from the values themselves.
+    varied = [F.min(F.when(both, c)) < F.max(F.when(both, c)) for c in (xs, ys)]
+    return df.agg(F.when(varied[0] & varied[1], F.try_divide(sxy, F.sqrt(sxx * syy))).alias(out_col))
 
 
 def column_to_list(

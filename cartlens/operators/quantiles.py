@@ -20,6 +20,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cartlens.operators.profiling import nan_to_null
 from cartlens.operators.windows import running_total
@@ -44,14 +45,16 @@ def _column_list(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def long_values(df: DataFrame, cols: list[str], id_cols: list[str] | None = None) -> DataFrame:
     """``(ids..., column_name, ordinal, value)``: one row per cell of ``cols``
-    as double (NaN as NULL), read in a single scan."""
+    (NaN as NULL), read in a single scan.  Values are bigint if all of ``cols``
+    are whole numbers, so that large ones stay exact, else double."""
     types = {f.name: f.dataType for f in df.schema.fields}
+    value_type = "long" if all(isinstance(types[c], IntegralType) for c in cols) else "double"
     cells = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.lit(i).alias("ordinal"),
-                nan_to_null(_q(c), types[c]).cast("double").alias("value"),
+                nan_to_null(_q(c), types[c]).cast(value_type).alias("value"),
             )
             for i, c in enumerate(cols)
         ]
