@@ -91,3 +91,11 @@ def test_strict_reading_fails_on_a_bad_line(spark, tmp_path):
     (tmp_path / "one.csv").write_text('"a","b"\n1,2\n"a","b"\n3, 4\n')
     records, _ = read_integer_csv(spark, str(tmp_path), header='"a","b"', on_bad="fail")
     assert sorted(tuple(r) for r in records.collect()) == [(1, 2), (3, 4)]
+
+
+def test_a_line_break_at_the_end_makes_a_line_invalid(spark):
+    from cartlens.sources.card_csv import classify_lines
+
+    line = "1,1,2,1,30,4,5,6,0"
+    df = spark.createDataFrame([(line,), (line + "\r",), (line + "\n",)], "line string")
+    assert [r["kind"] for r in classify_lines(df).collect()] == ["valid", "bad", "bad"]

@@ -79,58 +79,50 @@ def test_flags_and_normalised_labels(spark):
     assert [r[0] for r in labels.select(normalized_token("t")).collect()] == ["pv", "buy", "cart", None, "ÉtÉ"]
 
 
-BLANKS = [
-    ("1", "2", "3", "4", "5", None, 1),
-    ("1", "2", "3", "4", None, None, None),
-    ("1", "2", None, None, "5", None, 3),
-    ("1", "2", None, "", None, None, 4),
-    ("1", " ", "3", "4", "5", None, 5),
+# Invented delivery notes with gaps.
+GAPS = [
+    ("north", None, "", 4, None),
+    ("south", "van", None, None, None),
+    ("", "bike", " ", 9, None),
 ]
+GAPS_SCHEMA = "depot string, vehicle string, remark string, parcels long, signature string"
 
 
 def test_missing_ranking_counts_blanks_and_breaks_ties_by_position(spark):
-    df = spark.createDataFrame(BLANKS, "BoolCin string, BoolCi string, BoolC string, Bool string, Boo string, Bo string, n long")
+    df = spark.createDataFrame(GAPS, GAPS_SCHEMA)
     got = {r["column_name"]: (r["n_null"], r["n_blank"], r["n_missing"], r["rank"]) for r in missing_ranking(df).collect()}
     assert got == {
-        "BoolCin": (0, 0, 0, 6),
-        "BoolCi": (0, 0, 0, 7),
-        "BoolC": (2, 0, 2, 2),
-        "Bool": (1, 1, 2, 3),
-        "Boo": (2, 0, 2, 4),
-        "Bo": (5, 0, 5, 1),
-        "n": (1, 0, 1, 5),
+        "signature": (3, 0, 3, 1),
+        "remark": (1, 1, 2, 2),
+        "depot": (0, 1, 1, 3),
+        "vehicle": (1, 0, 1, 4),
+        "parcels": (1, 0, 1, 5),
     }
 
 
-PEOPLE_MISSING = [
-    (1, 143.5, 5.6, 33, "M", "1000000"),
-    (2, 167.2, 5.4, 45, "M", None),
-    (3, None, 5.2, None, None, None),
-    (4, 144.5, 5.9, 33, "M", None),
-    (5, 133.2, 5.7, 54, "F", None),
-    (6, 124.1, 5.2, None, "F", None),
-    (7, 129.2, 5.3, 42, "M", "76000"),
+# Invented sensor readings; the third row is nearly empty.
+READINGS = [
+    (11, 20.5, 1.0, 3, "roof", None),
+    (12, None, 3.0, 6, "yard", "late"),
+    (13, None, 2.0, None, None, None),
+    (14, 23.5, 5.0, None, None, None),
 ]
-PEOPLE_MISSING_SCHEMA = "id long, height float, weight float, age long, gender string, income string"
+READINGS_SCHEMA = "id long, heat float, wind float, hours long, site string, note string"
 
 
 def test_missing_audit_and_repair(spark):
-    df = spark.createDataFrame(PEOPLE_MISSING, PEOPLE_MISSING_SCHEMA)
+    df = spark.createDataFrame(READINGS, READINGS_SCHEMA)
     counts = {r["id"]: r["n_missing"] for r in row_missing_count(df, "id").collect()}
-    assert counts == {1: 0, 2: 1, 3: 4, 4: 1, 5: 1, 6: 2, 7: 0}
-    ratios = missing_ratio(df).first()
-    assert [round(x, 6) for x in ratios] == [0.0, round(1 / 7, 6), 0.0, round(2 / 7, 6), round(1 / 7, 6), round(5 / 7, 6)]
-    kept = drop_sparse_rows(drop_features(df, ["income"]), 3)
-    assert sorted(r["id"] for r in kept.collect()) == [1, 2, 4, 5, 6, 7]
-    means = column_means(kept, ["height", "weight", "age"]).first()
-    assert means["height"] == pytest.approx(140.2833, abs=1e-4)
-    assert means["weight"] == pytest.approx(5.5167, abs=1e-4)
-    assert means["age"] == pytest.approx(41.4)
-    repaired = impute_missing(kept, ["height", "weight", "age"], {"gender": "missing"})
+    assert counts == {11: 1, 12: 1, 13: 4, 14: 3}
+    assert list(missing_ratio(df).first()) == [0.0, 0.5, 0.0, 0.5, 0.5, 0.75]
+    kept = drop_sparse_rows(drop_features(df, ["note"]), 3)
+    assert sorted(r["id"] for r in kept.collect()) == [11, 12, 14]
+    means = column_means(kept, ["heat", "wind", "hours"]).first()
+    assert (means["heat"], means["wind"], means["hours"]) == (22.0, 3.0, 4.5)
+    repaired = impute_missing(kept, ["heat", "wind", "hours"], {"site": "missing"})
     assert repaired.dtypes == kept.dtypes
-    assert {r["id"]: r["age"] for r in repaired.collect()}[6] == 41
-    everyone = impute_missing(df, ["age"], {"gender": "missing"})
-    assert {r["id"]: r["gender"] for r in everyone.collect()}[3] == "missing"
+    by_id = {r["id"]: r for r in repaired.collect()}
+    assert by_id[12]["heat"] == 22.0 and by_id[14]["hours"] == 4 and by_id[14]["site"] == "missing"
 
 
 def test_missing_ratio_on_empty_table_is_null(spark):
@@ -145,29 +137,21 @@ def test_impute_keeps_nan_free_means_and_all_null_columns(spark):
     assert math.isnan(out[1][0])
 
 
-PEOPLE_DUPLICATES = [
-    (1, 144.5, 5.9, 33, "M"),
-    (2, 167.2, 5.4, 45, "M"),
-    (3, 124.1, 5.2, 23, "F"),
-    (4, 144.5, 5.9, 33, "M"),
-    (5, 133.2, 5.7, 54, "F"),
-    (3, 124.1, 5.2, 23, "F"),
-    (5, 129.2, 5.3, 42, "M"),
-]
-DUP_SCHEMA = "id long, weight float, height float, age long, gender string"
+# Invented plant labels: 21 is printed twice, and 22 and 24 describe the same plant.
+PLANTS = [(21, "fern", 30), (21, "fern", 30), (22, "moss", 2), (24, "moss", 2), (23, "reed", 90), (23, "iris", 60)]
 
 
 def test_duplicate_audit_and_removal(spark):
-    df = spark.createDataFrame(PEOPLE_DUPLICATES, DUP_SCHEMA)
-    assert tuple(duplicate_audit(df).first()) == (7, 6)
-    assert distinct_count_except(df, ["id"]).first()[0] == 5
-    assert dedup_rows(df).count() == 6
-    people = dedup_except(dedup_rows(df), ["id"])
-    assert sorted(r["id"] for r in people.collect()) == [1, 2, 3, 5, 5]
-    assert people.columns == df.columns
-    assert tuple(id_uniqueness(people, "id").first()) == (5, 4)
-    ids = add_surrogate_id(people).select("new_id").collect()
-    assert len({r[0] for r in ids}) == 5
+    df = spark.createDataFrame(PLANTS, "id long, plant string, height long")
+    assert tuple(duplicate_audit(df).first()) == (6, 5)
+    assert distinct_count_except(df, ["id"]).first()[0] == 4
+    assert dedup_rows(df).count() == 5
+    plants = dedup_except(dedup_rows(df), ["id"])
+    assert sorted(r["id"] for r in plants.collect()) == [21, 22, 23, 23]
+    assert plants.columns == df.columns
+    assert tuple(id_uniqueness(plants, "id").first()) == (4, 3)
+    ids = add_surrogate_id(plants).select("new_id").collect()
+    assert len({r[0] for r in ids}) == 4
 
 
 def test_duplicates_with_nulls_are_counted(spark):
@@ -177,39 +161,39 @@ def test_duplicates_with_nulls_are_counted(spark):
     assert sorted(r["id"] for r in dedup_except(df, ["id"]).collect()) == [1, 3]
 
 
-PEOPLE_OUTLIERS = [
-    (1, 143.5, 5.3, 28),
-    (2, 154.2, 5.5, 45),
-    (3, 342.3, 5.1, 99),
-    (4, 144.5, 5.5, 33),
-    (5, 133.2, 5.4, 54),
-    (6, 124.1, 5.1, 21),
-    (7, 129.2, 5.3, 42),
-]
-OUT_SCHEMA = "id long, weight float, height float, age long"
+# Invented parcel sizes; the last parcel is far too heavy.
+PARCELS = [(1, 10.0, 4), (2, 12.0, 5), (3, 14.0, 6), (4, 16.0, 7), (5, 90.0, None)]
+PARCELS_SCHEMA = "id long, weight float, items long"
 
 
 def test_quartiles_fences_and_flags(spark):
-    df = spark.createDataFrame(PEOPLE_OUTLIERS, OUT_SCHEMA)
-    cols = ["weight", "height", "age"]
+    df = spark.createDataFrame(PARCELS, PARCELS_SCHEMA)
+    cols = ["weight", "items"]
     exact = {r["column_name"]: (r["q1"], r["q3"]) for r in exact_quantiles(df, cols).collect()}
-    assert exact["weight"] == pytest.approx((129.2, 154.2), abs=1e-4)
-    assert exact["height"] == pytest.approx((5.1, 5.5), abs=1e-4)
-    assert exact["age"] == (28.0, 54.0)
+    assert exact == {"weight": (12.0, 16.0), "items": (4.0, 6.0)}
     approx = {r["column_name"]: (r["q1"], r["q3"]) for r in approx_quantiles(df, cols).collect()}
-    assert approx["age"] == (28.0, 54.0)
+    assert approx == exact
     bounds = iqr_bounds(exact_quantiles(df, cols))
-    fences = {r["column_name"]: (r["lower"], r["upper"]) for r in bounds.collect()}
-    assert fences["weight"] == pytest.approx((91.7, 191.7), abs=1e-3)
-    assert fences["age"] == (-11.0, 93.0)
+    assert {r["column_name"]: (r["lower"], r["upper"]) for r in bounds.collect()} == {"weight": (6.0, 22.0), "items": (1.0, 9.0)}
     flags = outlier_flags(df, bounds, cols)
-    flagged = {r["id"]: (r["weight_outlier"], r["height_outlier"], r["age_outlier"]) for r in flags.collect()}
-    assert flagged[3] == (True, False, True)
-    assert all(v == (False, False, False) for k, v in flagged.items() if k != 3)
-    values = sorted((r["id"], r["column_name"], round(r["value"], 1)) for r in outlier_values(df, bounds, cols, ["id"]).collect())
-    assert values == [(3, "age", 99.0), (3, "weight", 342.3)]
-    joined = attach_flags(df, flags.select("id", "age_outlier"), "id")
-    assert joined.count() == 7
+    got = {r["id"]: (r["weight_outlier"], r["items_outlier"]) for r in flags.collect()}
+    assert got == {1: (False, False), 2: (False, False), 3: (False, False), 4: (False, False), 5: (True, None)}
+    assert [tuple(r) for r in outlier_values(df, bounds, cols, ["id"]).collect()] == [(5, "weight", 90.0)]
+    twice = df.union(df.where("id = 5"))
+    assert attach_flags(twice, outlier_flags(twice, bounds, cols, ["id"]), "id").count() == 8
+
+
+def test_large_whole_numbers_stay_exact_as_outliers(spark):
+    large = 2**53 + 1
+    df = spark.createDataFrame([(i, 5) for i in range(9)] + [(9, large)], "id long, balance long")
+    bounds = iqr_bounds(exact_quantiles(df, ["balance"]))
+    assert [tuple(r) for r in outlier_values(df, bounds, ["balance"], ["id"]).collect()] == [(9, "balance", large)]
+
+
+@pytest.mark.parametrize("rows", [98, 103])
+def test_correlation_with_a_constant_column_is_null(spark, rows):
+    df = spark.range(0, 4 * rows, 1, 4).selectExpr("1 AS one", "id * 0.1 AS x")
+    assert pearson_corr(df, "one", "x").first()[0] is None and pearson_corr(df, "x", "one").first()[0] is None
 
 
 def test_fence_edges_nulls_and_repeated_ids(spark):
@@ -248,8 +232,9 @@ def test_column_to_list_keeps_order_and_duplicates(spark):
     assert by == {1: ["a", "b", "a"], 2: ["a"]}
 
 
-def _centre(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.assign(v=pdf.v - pdf.v.mean())
+def _less_average(group: pd.DataFrame) -> pd.DataFrame:
+    group["v"] -= group["v"].sum() / max(group["v"].count(), 1)
+    return group
 
 
 def test_centering_by_window_and_by_python_agree(spark):
@@ -258,7 +243,7 @@ def test_centering_by_window_and_by_python_agree(spark):
         return sorted(((r["id"] or -1, r["v"]) for r in rows), key=str)
 
     native = present(center_by_group(df, ["id"], "v").collect())
-    python = present(apply_grouped(df, ["id"], _centre, "id long, v double").collect())
+    python = present(apply_grouped(df, ["id"], _less_average, "id long, v double").collect())
     assert (3, None) in native
     assert native == python
     assert sorted(v for k, v in native if k == 2) == [-3.0, -1.0, 4.0]
@@ -293,13 +278,13 @@ def test_inventory_helpers(spark):
     from cartlens.operators.quantiles import quartiles
     from cartlens.sources.ratings import unpivot_ratings
 
-    df = spark.createDataFrame(BLANKS, "BoolCin string, BoolCi string, BoolC string, Bool string, Boo string, Bo string, n long")
-    assert {r[0]: r[1] for r in null_counts(df).collect()}["Bo"] == 5
-    assert {r[0]: r[1] for r in blank_counts(df).collect()}["Bool"] == 1
-    carts = spark.createDataFrame([(n, s) for n, s in zip("abcdefg", [20, 30, 40, 50, 20, 30, 20])], "name string, goodSum long")
-    assert sorted(tuple(r) for r in cart_size_distribution(carts, "goodSum").collect()) == [(20, 3), (30, 2), (40, 1), (50, 1)]
-    people = spark.createDataFrame(PEOPLE_OUTLIERS, OUT_SCHEMA)
-    assert quartiles(people, ["age"], 0).first()["q1"] == 28.0
+    df = spark.createDataFrame(GAPS, GAPS_SCHEMA)
+    assert {r[0]: r[1] for r in null_counts(df).collect()}["signature"] == 3
+    assert {r[0]: r[1] for r in blank_counts(df).collect()}["remark"] == 1
+    carts = spark.createDataFrame([("ann", 2), ("bo", 7), ("cy", 2)], "shopper string, items long")
+    assert sorted(tuple(r) for r in cart_size_distribution(carts, "items").collect()) == [(2, 2), (7, 1)]
+    parcels = spark.createDataFrame(PARCELS, PARCELS_SCHEMA)
+    assert quartiles(parcels, ["items"], 0).first()["q1"] == 4
     sheet = spark.createDataFrame([(1, 1.0, 2.0, 3.0, None, None, None)], "row_no long, u1 double, i1 double, r1 double, u2 double, i2 double, r2 double")
     assert unpivot_ratings(sheet).count() == 1
 
