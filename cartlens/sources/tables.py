@@ -23,6 +23,7 @@ ITEM_CATALOG = "item_catalog"
 AD_REQUESTS = "ad_requests"
 RATING_SHEET = "rating_sheet"
 CARD_EXPORT_LINES = "card_export_lines"
+RECOMMEND_TARGETS = "recommend_targets"
 
 # Column order of the raw tables, as exported.
 SHOP_ACTION_COLUMNS = [

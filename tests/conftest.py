@@ -20,6 +20,7 @@ TABLES = [
     "ad_requests",
     "rating_sheet",
     "card_export_lines",
+    "recommend_targets",
 ]
 
 
