@@ -9,9 +9,8 @@ Two quantile flavours:
   the sorted non-NULL values, always a value present in the column.  It counts
   each distinct value (combined map-side) into a histogram written once, then
   finds the value whose running count first reaches ``k`` with
-  :func:`running_total`: one window per column when the column's distinct
-  values are few (checked), otherwise sketch-cut ranges with added offsets,
-  so no task ever holds a whole column.
+  :func:`running_total`, which works range by range, so no task ever holds a
+  whole column.
 """
 
 from __future__ import annotations
@@ -95,22 +94,17 @@ def exact_quantiles(
     df: DataFrame,
     cols: list[str],
     probs: tuple[float, ...] = (0.25, 0.75),
-    direct_rows: int = 200_000,
 ) -> DataFrame:
     """``(column_name, q1, q3)``: ``v_k`` with ``k = max(1, ceil(p * n))``
     over the sorted non-NULL values of each column; NULL for a column with no
-    values.  Rows come out in the order of ``cols``.  ``direct_rows`` is the
-    number of distinct values per column up to which the running counts use
-    a plain window (see :func:`running_total`)."""
+    values.  Rows come out in the order of ``cols``."""
     cells = long_values(df, cols).where(F.col("value").isNotNull())
-    # The histogram (one row per distinct value) is written once: the size
-    # check, the running counts and the column sizes all read it, so the
-    # input is scanned a single time.
+    # The histogram (one row per distinct value) is written once: the running
+    # counts and the column sizes both read it, so the input is scanned a
+    # single time.
     shared_dir(df.sparkSession)
     hist = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")).checkpoint(eager=True)
-    cum = running_total(
-        hist, ["value"], ["cnt"], partition_cols=["column_name"], direct_rows=direct_rows
-    )
+    cum = running_total(hist, ["value"], ["cnt"], partition_cols=["column_name"])
     sizes = hist.groupBy("column_name").agg(F.sum("cnt").alias("n"))
     picked = cum.join(sizes, "column_name")
     aggs = []

@@ -43,92 +43,54 @@ def running_total(
     order_cols: list[str],
     value_cols: list[str],
     partition_cols: list[str] | None = None,
-    buckets: int | None = None,
     prefix: str = "cum_",
-    direct_rows: int = 200_000,
 ) -> DataFrame:
     """Adds ``<prefix><v>``, the running sum of each value column in ascending
     order of ``order_cols`` within ``partition_cols``.  The order must be a
     total order (unique keys per partition) for the running sums to be
     well defined.
 
-    When the largest partition holds at most ``direct_rows`` rows (checked
-    with one small aggregate), a plain ordered window is used.  Beyond that,
-    a window would pull each partition into a single task.  Instead the rows are cut into ``buckets`` ranges of the first order column
-    (boundaries from an approximate quantile sketch), each range is summed on
-    its own, and the exclusive prefix of the range totals (a table of
-    ``buckets`` rows per partition) is added back.
-
-    The boundaries are fixed before the rows are bucketed: a literal array
-    when there are no partition columns, else a checkpointed table (one row
-    per partition value, so ``partition_cols`` should have few values).  A
-    re-computed sketch could otherwise bucket the same row differently in the
-    two branches that read it.
+    A plain window would pull each partition into a single task.  Instead the
+    rows are range-partitioned by partition and order columns and written once
+    with the number of their range.  Each range is summed on its own, and the
+    totals of the ranges before it are added back.  Only a partition value that
+    crosses a border between ranges needs such an offset, so there are fewer
+    offsets than ranges, however many partition values there are; that bound
+    makes them safe to broadcast.
     """
     partition_cols = partition_cols or []
-    spark = df.sparkSession
-    # Size check: when every partition is proven to hold at most
-    # ``direct_rows`` rows, one ordered window per partition is cheapest.
-    largest = df.groupBy(*[_q(p) for p in partition_cols]).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= direct_rows:
-        running = Window.partitionBy(*[_q(p) for p in partition_cols]).orderBy(
-            *[_q(o) for o in order_cols]
-        ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.select(
-            *[_q(c) for c in df.columns],
-            *[F.sum(_q(v)).over(running).alias(f"{prefix}{v}") for v in value_cols],
-        )
-    if buckets is None:
-        buckets = max(16, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    first = order_cols[0]
-    probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    bounds = df.groupBy(*[_q(p) for p in partition_cols]).agg(
-        F.percentile_approx(_q(first), probs, 10000).alias("__bounds")
-    )
-    if partition_cols:
-        shared_dir(spark)
-        fixed = bounds.select(
-            *[_q(p).alias(f"__p{i}") for i, p in enumerate(partition_cols)], "__bounds"
-        ).checkpoint(eager=True)
-        on = [_q(p).eqNullSafe(F.col(f"__p{i}")) for i, p in enumerate(partition_cols)]
-        keyed = df.join(fixed, on=on, how="inner").drop(
-            *[f"__p{i}" for i in range(len(partition_cols))]
-        )
-    else:
-        row = bounds.first()
-        fixed = [] if row is None or row["__bounds"] is None else row["__bounds"]
-        literal = F.array(*[F.lit(b) for b in fixed]) if fixed else F.array().cast("array<double>")
-        keyed = df.withColumn("__bounds", literal)
-    value = _q(first)
-    keyed = keyed.withColumn(
-        "__bucket", F.size(F.filter(F.col("__bounds"), lambda b: b < value))
-    ).drop("__bounds")
-
-    group = [*partition_cols, "__bucket"]
-    totals = keyed.groupBy(*[_q(g) for g in group]).agg(
-        *[F.sum(_q(v)).alias(f"__tot_{i}") for i, v in enumerate(value_cols)]
+    shared_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(*[_q(c) for c in [*partition_cols, *order_cols]])
+        .withColumn("__range", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
-    before = Window.partitionBy(*[_q(p) for p in partition_cols]).orderBy("__bucket").rowsBetween(
-        Window.unboundedPreceding, -1
+    by_partition = Window.partitionBy(*[_q(p) for p in partition_cols])
+    before = by_partition.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*[_q(p) for p in partition_cols], "__range").agg(
+        *[F.sum(_q(v)).alias(f"__tot{i}") for i, v in enumerate(value_cols)]
     )
     offsets = totals.select(
-        *[_q(g) for g in group],
-        *[
-            F.coalesce(F.sum(f"__tot_{i}").over(before), F.lit(0)).alias(f"__off_{i}")
-            for i in range(len(value_cols))
-        ],
-    )
-    within = Window.partitionBy(*[_q(g) for g in group]).orderBy(
-        *[_q(o) for o in order_cols]
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = offsets.select(*[_q(g).alias(f"__g{i}") for i, g in enumerate(group)], *offsets.columns[len(group):])
-    out = keyed.join(
-        offsets, on=[_q(g).eqNullSafe(F.col(f"__g{i}")) for i, g in enumerate(group)], how="inner"
+        *[_q(p).alias(f"__p{i}") for i, p in enumerate(partition_cols)],
+        F.col("__range").alias("__r"),
+        F.count(F.lit(1)).over(before).alias("__earlier"),
+        *[F.sum(f"__tot{i}").over(before).alias(f"__off{i}") for i in range(len(value_cols))],
+    ).where("__earlier > 0")
+
+    within = (
+        Window.partitionBy(*[_q(p) for p in partition_cols], "__range")
+        .orderBy(*[_q(o) for o in order_cols])
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    summed = ranged.select("*", *[F.sum(_q(v)).over(within).alias(f"__sum{i}") for i, v in enumerate(value_cols)])
+    on = [_q(p).eqNullSafe(F.col(f"__p{i}")) for i, p in enumerate(partition_cols)]
+    out = summed.join(F.broadcast(offsets), [*on, F.col("__range") == F.col("__r")], "left")
     return out.select(
         *[_q(c) for c in df.columns],
         *[
-            (F.sum(_q(v)).over(within) + F.col(f"__off_{i}")).alias(f"{prefix}{v}")
+            F.coalesce(F.col(f"__sum{i}") + F.col(f"__off{i}"), F.col(f"__sum{i}"), F.col(f"__off{i}")).alias(
+                f"{prefix}{v}"
+            )
             for i, v in enumerate(value_cols)
         ],
     )

@@ -3,6 +3,7 @@ rows (NULLs, blanks, spaces, ties, repeated ids)."""
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import pandas as pd
@@ -255,22 +256,27 @@ def test_scalar_python_function(spark):
     assert [r["n"] for r in out.collect()] == [1, None]
 
 
-def test_running_total_with_and_without_partitions(spark):
+@pytest.mark.parametrize("partitions", [1, 8, 2000])
+def test_running_total_with_and_without_partitions(spark, partitions):
     rows = [(p, i, float(i % 7)) for p in ("a", "b", None) for i in range(200)]
+    rows += [(f"only{i}", 0, 2.0) for i in range(50)] + [("a", 200, None)]
     df = spark.createDataFrame(rows, "p string, i long, v double")
-    out = running_total(df, ["i"], ["v"], partition_cols=["p"], buckets=8, direct_rows=0).collect()
-    direct = running_total(df, ["i"], ["v"], partition_cols=["p"]).collect()
-    assert sorted(map(tuple, out), key=str) == sorted(map(tuple, direct), key=str)
-    expected = {}
+    expected = {(f"only{i}", 0): 2.0 for i in range(50)}
     for p in ("a", "b", None):
-        acc = 0.0
-        for i in range(200):
-            acc += float(i % 7)
-            expected[(p, i)] = acc
-    assert len(out) == 600
-    assert all(expected[(r["p"], r["i"])] == r["cum_v"] for r in out)
-    single = running_total(df.where("p = 'a'"), ["i"], ["v"], buckets=5, direct_rows=0).collect()
-    assert all(expected[("a", r["i"])] == r["cum_v"] for r in single)
+        expected |= {(p, i): total for i, total in enumerate(itertools.accumulate(float(i % 7) for i in range(200)))}
+    expected["a", 200] = expected["a", 199]
+    before = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        # Without adaptive execution small ranges stay apart, so totals cross many of them.
+        spark.conf.set("spark.sql.adaptive.enabled", partitions != 8)
+        out = running_total(df, ["i"], ["v"], partition_cols=["p"]).collect()
+        single = running_total(df.where("p = 'a'"), ["i"], ["v"]).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(out) == len(rows) and {(r["p"], r["i"]): r["cum_v"] for r in out} == expected
+    assert len(single) == 201 and all(expected["a", r["i"]] == r["cum_v"] for r in single)
 
 
 def test_inventory_helpers(spark):

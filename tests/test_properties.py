@@ -26,8 +26,6 @@ def _disc(values, p):
 def test_exact_quantiles_match_sorted_ranks(spark, values):
     df = spark.createDataFrame([(x,) for x in values], "v long")
     got = exact_quantiles(df, ["v"]).first()
-    bucketed = exact_quantiles(df, ["v"], direct_rows=0).first()
-    assert tuple(got) == tuple(bucketed)
     present = [x for x in values if x is not None]
     if not present:
         assert got["q1"] is None and got["q3"] is None
