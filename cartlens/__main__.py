@@ -19,13 +19,16 @@ from cartlens.plans import actions, ads, cards, catalog, profiles, ratings
 
 _MODULES = (actions, ads, cards, catalog, profiles, ratings)
 
+#: Functions of the same form that only load a table for the jobs.
+_LOADERS = {"actions", "ad_requests", "card_lines", "card_records", "current_ratings", "mailing_list", "rating_sheet", "shoppers"}
+
 
 def jobs() -> dict:
     """Every public job of the plan modules: functions of (spark, data_dir)."""
     found = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ != module.__name__ or name.startswith("_"):
+            if fn.__module__ != module.__name__ or name.startswith("_") or name in _LOADERS:
                 continue
             if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
                 found[name] = fn

@@ -9,9 +9,18 @@ from pyspark.sql import functions as F
 from cartlens.operators.profiling import describe_columns, pearson_corr, value_counts
 from cartlens.operators.quantiles import exact_quantiles, iqr_bounds, outlier_values
 from cartlens.operators.windows import center_by_group
-from cartlens.sources.card_csv import CARD_HEADER, classify_lines, bad_lines, valid_records
+from cartlens.sources.card_csv import (
+    CARD_HEADER,
+    bad_lines,
+    classified_schema,
+    classify_lines,
+    valid_records,
+    write_classified,
+    written_bad_lines,
+    written_records,
+)
 from cartlens.sources.tables import CARD_EXPORT_LINES, read_table
-from cartlens.storage import new_run_dir, write_table
+from cartlens.storage import new_run_dir
 
 STAT_COLUMNS = ["balance", "numTrans", "numIntlTrans"]
 
@@ -26,18 +35,14 @@ def card_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_card_lines(lines: DataFrame, out_dir: str, header: str = CARD_HEADER) -> dict[str, DataFrame]:
-    """The ingest job: drop header copies, parse nine integer fields, write
-    valid records to ``<out_dir>/cards`` and every other line, with its file
-    name and line number, to ``<out_dir>/quarantine``.  The lines are
-    classified once and both tables are written from the same cached
-    classification."""
-    classified = classify_lines(lines, header).persist()
-    try:
-        cards = write_table(valid_records(classified, header), f"{out_dir}/cards")
-        quarantine = write_table(bad_lines(classified), f"{out_dir}/quarantine")
-    finally:
-        classified.unpersist()
-    return {"cards": cards, "quarantine": quarantine}
+    """The ingest job: classify all lines in one pass and write them below
+    ``<out_dir>/lines``, a folder per kind.  Returns the typed records
+    (``cards``) and the lines that are neither a record nor a header copy, with
+    file name and line number (``quarantine``)."""
+    path = f"{out_dir}/lines"
+    write_classified(lines, path, header)
+    written = lines.sparkSession.read.schema(classified_schema(header)).parquet(path)
+    return {"cards": written_records(written, header), "quarantine": written_bad_lines(written)}
 
 
 def card_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

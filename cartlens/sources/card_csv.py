@@ -11,10 +11,12 @@ quarantine table instead of failing the job or vanishing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from cartlens.storage import shared_dir
+
 # Header line of the card-holder export, exactly as written in each file.
 CARD_HEADER = (
     '"custID","gender","state","cardholder","balance","numTrans",'
@@ -23,6 +25,9 @@ CARD_HEADER = (
 
 HEADER, VALID, BAD = "header", "valid", "bad"
 
+LINE_COLUMNS = ["file_name", "line_no", "line"]
+
+
 def header_names(header: str, sep: str = ",") -> list[str]:
     """Column names of a header line, surrounding double quotes removed."""
     names = []
@@ -96,20 +101,52 @@ def _rows_of_kind(classified: DataFrame, kind: str, cols: list[str]) -> DataFram
     return classified.select(F.inline(F.when(F.col("kind") == F.lit(kind), one).otherwise(none)))
 
 
-def valid_records(classified: DataFrame, header: str = CARD_HEADER, sep: str = ",") -> DataFrame:
-    """The typed records of a classified line table, in header order."""
-    return _rows_of_kind(classified, VALID, header_names(header, sep))
+def valid_records(
+    classified: DataFrame, header: str = CARD_HEADER, sep: str = ",", keep: list[str] | None = None
+) -> DataFrame:
+    """The typed records of a classified line table, in header order, after
+    the columns in ``keep`` (such as file name and line number)."""
+    return _rows_of_kind(classified, VALID, [*(keep or []), *header_names(header, sep)])
 
 
 def bad_lines(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Lines that are neither a header copy nor a valid record."""
-    return _rows_of_kind(classified, BAD, keep or ["file_name", "line_no", "line"])
+    return _rows_of_kind(classified, BAD, keep or LINE_COLUMNS)
+
+
+def write_classified(lines: DataFrame, path: str, header: str = CARD_HEADER, mode: str = "errorifexists") -> None:
+    """Classifies the lines and writes them in one pass, a folder per kind.
+    Valid lines keep only their values, others only their text."""
+    text = F.when(F.col("kind") != F.lit(VALID), F.col("line"))
+    classified = classify_lines(lines, header).withColumn("line", text)
+    classified.write.mode(mode).partitionBy("kind").parquet(path)
+
+
+def classified_schema(header: str = CARD_HEADER) -> StructType:
+    """Columns of the tables that :func:`write_classified` writes."""
+    schema = StructType().add("file_name", "string").add("line_no", "long").add("line", "string")
+    for name in header_names(header):
+        schema = schema.add(name, "long")
+    return schema.add("kind", "string")
+
+
+def written_records(written: DataFrame, header: str = CARD_HEADER) -> DataFrame:
+    return written.where(F.col("kind") == VALID).select(*[F.col(f"`{name}`") for name in header_names(header)])
+
+
+def written_bad_lines(written: DataFrame) -> DataFrame:
+    return written.where(F.col("kind") == BAD).select(*LINE_COLUMNS)
 
 
 def read_integer_csv_lines(
-    lines: DataFrame, header: str = CARD_HEADER, sep: str = ",", on_bad: str = "quarantine"
+    lines: DataFrame,
+    header: str = CARD_HEADER,
+    sep: str = ",",
+    on_bad: str = "quarantine",
+    keep: list[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """``(records, quarantine)`` of a raw line table.
+    """``(records, quarantine)`` of a raw line table; records start with the
+    columns in ``keep``.
 
     ``on_bad="fail"`` makes any bad line an error when the records are
     computed (raised inside the tasks, naming the file and line), as a
@@ -123,29 +160,47 @@ def read_integer_csv_lines(
             F.raise_error(F.concat(F.lit("bad CSV line at "), where)),
         )
         checked = classified.select("*", check.alias("__check"))
-        records = valid_records(checked.where(F.col("__check").isNull()), header, sep)
+        records = valid_records(checked.where(F.col("__check").isNull()), header, sep, keep)
         return records, bad_lines(classified)
     if on_bad != "quarantine":
         raise ValueError("on_bad must be 'quarantine' or 'fail'")
-    return valid_records(classified, header, sep), bad_lines(classified)
+    return valid_records(classified, header, sep, keep), bad_lines(classified)
 
 
-def numbered_lines(whole_files: DataFrame) -> DataFrame:
-    """``(file_name, line_no, line)`` from a table of whole text files
-    (``value``, one row per file, as read with ``wholetext``); line numbers
-    are 1-based and exact because each file is split in one piece."""
-    with_name = whole_files.select(F.input_file_name().alias("file_name"), F.col("value"))
-    body = F.regexp_replace("value", "\\r?\\n\\z", "")
-    lines = with_name.select(
-        "file_name", F.posexplode(F.split(body, "\\r?\\n", -1)).alias("pos", "line")
-    )
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, line)`` of the text files at ``path``, with 1-based
+    line numbers.  A line ends at LF, CR LF or CR.
+
+    Spark reads a large file in splits, so no task holds a whole file.  A line's
+    number is its place in its split plus the lines of the splits before.  The
+    lines are written once with their split, because a second scan could cut the
+    files in other places.
+    """
+    shared_dir(spark)
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
+    ).checkpoint(eager=True)
+    splits = lines.groupBy("file_name", "split").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    starts = splits.select("file_name", "split", (before - F.col("first") + 1).alias("start"))
+    # One row per split of the input, so small enough to broadcast.
+    numbered = lines.join(F.broadcast(starts), ["file_name", "split"])
+    return numbered.select("file_name", (F.col("at") + F.col("start")).alias("line_no"), "line")
 
 
 def read_integer_csv(
-    spark, path: str, header: str = CARD_HEADER, sep: str = ",", on_bad: str = "quarantine"
-):
-    """``(records, quarantine)`` of CSV text files at ``path``; each line is
-    tagged with its file and 1-based line number."""
-    lines = numbered_lines(spark.read.text(path, wholetext=True))
-    return read_integer_csv_lines(lines, header, sep, on_bad)
+    spark: SparkSession,
+    path: str,
+    header: str = CARD_HEADER,
+    sep: str = ",",
+    on_bad: str = "quarantine",
+    keep: list[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """``(records, quarantine)`` of CSV text files of any size at ``path``; each
+    line is tagged with its file and 1-based line number, which ``keep`` can add
+    to the records."""
+    return read_integer_csv_lines(numbered_lines(spark, path), header, sep, on_bad, keep)

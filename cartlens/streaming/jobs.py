@@ -34,18 +34,17 @@ from cartlens.operators.profiling import (
     missing_counts_long,
     rank_missing,
 )
+from cartlens.plans.actions import ITEM_PAGE_MARKER
 from cartlens.sources.card_csv import (
     CARD_HEADER,
-    bad_lines,
-    classify_lines,
-    numbered_lines,
-    valid_records,
+    classified_schema,
+    write_classified,
+    written_bad_lines,
+    written_records,
 )
 from cartlens.sources.tables import AD_REQUEST_SCHEMA, CARD_LINE_SCHEMA, SHOP_ACTION_SCHEMA
 from cartlens.streaming.changelog import changelog_writer, latest_rows, read_changelog
 
-ITEM_PAGE_MARKER = "https://m.shopdemo.example/item/"
-
 
 def _trigger_kwargs(trigger: dict | None) -> dict:
     return trigger if trigger is not None else {"availableNow": True}
@@ -97,12 +96,16 @@ def card_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int
 def card_csv_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Arriving CSV export files, each read whole and cut into numbered
     lines ``(file_name, line_no, line)``, so all lines of a file arrive in
-    the same micro-batch."""
+    the same micro-batch.  For exports of bounded size (some 50,000 lines a
+    file); load larger files with ``cartlens.sources.card_csv.read_integer_csv``."""
     files = (
         spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         .text(source_dir, wholetext=True)
+        .select(F.input_file_name().alias("file_name"), "value")
     )
-    return numbered_lines(files)
+    body = F.regexp_replace("value", "(\\r\\n|\\r|\\n)\\z", "")
+    lines = files.select("file_name", F.posexplode(F.split(body, "\\r\\n|\\r|\\n", -1)).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
 def _start_changelog(
@@ -331,22 +334,12 @@ def hourly_actions_table(spark: SparkSession, output: str) -> DataFrame:
 
 
 def card_ingest_writer(output: str, header: str = CARD_HEADER):
-    """A ``foreachBatch`` function that classifies the lines of the arrived
-    files once and writes the valid records to ``<output>/cards`` and the
-    bad lines to ``<output>/quarantine``, each under ``batch_id=<n>`` so a
-    replayed micro-batch replaces its own output."""
+    """A ``foreachBatch`` function that classifies the arrived lines and writes
+    them in one pass under ``batch_id=<n>``, so a replayed micro-batch replaces
+    its own output."""
 
     def write(lines: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(lines, header).persist()
-        try:
-            valid_records(classified, header).write.mode("overwrite").parquet(
-                f"{output}/cards/batch_id={batch_id}"
-            )
-            bad_lines(classified).write.mode("overwrite").parquet(
-                f"{output}/quarantine/batch_id={batch_id}"
-            )
-        finally:
-            classified.unpersist()
+        write_classified(lines, f"{output}/batch_id={batch_id}", header, mode="overwrite")
 
     return write
 
@@ -369,13 +362,8 @@ def start_card_ingest(
 
 
 def ingested_cards(spark: SparkSession, output: str, header: str = CARD_HEADER) -> DataFrame:
-    from cartlens.sources.card_csv import header_names
-
-    schema = StructType()
-    for name in header_names(header):
-        schema = schema.add(name, "long")
-    return read_changelog(spark, f"{output}/cards", schema).drop("batch_id")
+    return written_records(read_changelog(spark, output, classified_schema(header)), header)
 
 
-def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
-    return read_changelog(spark, f"{output}/quarantine", CARD_LINE_SCHEMA).drop("batch_id")
+def quarantined_lines(spark: SparkSession, output: str, header: str = CARD_HEADER) -> DataFrame:
+    return written_bad_lines(read_changelog(spark, output, classified_schema(header)))

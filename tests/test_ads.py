@@ -21,6 +21,8 @@ CASES = [
     ("hourly_click_counts", D.hourly_click_counts, D.HOURLY_CLICK_COUNTS_SQL),
     ("ad_request_missing_report", D.ad_request_missing_report, D.AD_REQUEST_MISSING_REPORT_SQL),
     ("ad_request_dedup", D.ad_request_dedup, D.AD_REQUEST_DEDUP_SQL),
+    ("ad_click_conversions", D.ad_click_conversions, D.AD_CLICK_CONVERSIONS_SQL),
+    ("ad_request_features", D.ad_request_features, D.AD_REQUEST_FEATURES_SQL),
     ("slot_overlap_click_rate", D.slot_overlap_click_rate, D.SLOT_OVERLAP_CLICK_RATE_SQL),
 ]
 

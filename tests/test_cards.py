@@ -99,3 +99,22 @@ def test_a_line_break_at_the_end_makes_a_line_invalid(spark):
     line = "1,1,2,1,30,4,5,6,0"
     df = spark.createDataFrame([(line,), (line + "\r",), (line + "\n",)], "line string")
     assert [r["kind"] for r in classify_lines(df).collect()] == ["valid", "bad", "bad"]
+
+
+def test_line_numbers_hold_when_files_are_cut_into_splits(spark, tmp_path):
+    from cartlens.sources.card_csv import read_integer_csv
+
+    # made-up export files for the test, with every kind of line end and a blank line
+    breaks = ["\n", "\r\n", "\r"]
+    for name in ("one", "two"):
+        rows = "".join(f"{n},{n}{breaks[n % 3]}" for n in range(2, 3000))
+        (tmp_path / f"{name}.csv").write_text('"a","b"\n' + rows + "\n\n5,x", newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+        records, quarantine = read_integer_csv(spark, str(tmp_path), header='"a","b"', keep=["file_name", "line_no"])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = records.collect()
+    assert len(found) == 2 * 2998 and all(r["line_no"] == r["a"] for r in found)
+    assert {(r["line_no"], r["line"]) for r in quarantine.collect()} == {(3000, ""), (3001, "5,x")}

@@ -309,7 +309,7 @@ def test_command_line_lists_every_job(capsys):
 
     names = set(jobs())
     assert {"recommend_top_n", "cart_size_distribution", "card_export_ingest", "approx_item_price_fences"} <= names
-    assert "current_ratings" in names and "actions" in names
+    assert not {"current_ratings", "actions", "mailing_list"} & names
     assert main(["list"]) == 0
     assert "recommend_top_n:" in capsys.readouterr().out
 
@@ -318,8 +318,7 @@ def test_hits_per_url_with_flags(spark):
     from cartlens.operators.profiling import value_counts
 
     marker = "https://shop.example.com/item/"
-    rows = [(str(i), marker + str(n)) for i, n in enumerate([3954, 3955, 3956, 3956, 3954], start=1)]
-    df = spark.createDataFrame(rows, "id string, url string")
-    hits = {r["url"][-4:]: r["count"] for r in value_counts(df, ["url"]).collect()}
-    assert hits == {"3954": 2, "3955": 1, "3956": 2}
-    assert {r[0] for r in df.select(contains_flag("url", marker)).collect()} == {1}
+    df = spark.createDataFrame([(f"{marker}kettle",)] * 3 + [(f"{marker}lamp",), ("/cart",)], "url string")
+    hits = {r["url"].rsplit("/", 1)[-1]: r["count"] for r in value_counts(df, ["url"]).collect()}
+    assert hits == {"kettle": 3, "lamp": 1, "cart": 1}
+    assert sorted(r[0] for r in df.select(contains_flag("url", marker)).collect()) == [0, 1, 1, 1, 1]
