@@ -26,6 +26,7 @@ from cartlens.operators.profiling import (
     size_distribution,
     value_counts,
 )
+from cartlens.operators.baskets import bought_together
 from cartlens.operators.quantiles import approx_quantiles, exact_quantiles, iqr_bounds
 from cartlens.operators.udfs import apply_scalar
 from cartlens.sources.tables import ITEM_CATALOG, SHOP_ACTIONS, read_table
@@ -498,3 +499,18 @@ SELECT user_id, count(*) AS n_actions,
        max(CASE WHEN create_time > 0 THEN create_time END) AS last_action_time
 FROM f GROUP BY user_id
 """
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item the ten items most often bought by the same shoppers, so that
+    shoppers without ratings get recommendations too."""
+    return bought_together(actions(spark, data_dir).where(normalized_token("action_type") == "buy"))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id FROM shop_actions WHERE lower(trim(action_type, ' ')) = 'buy')
+SELECT a.item_id, CAST(row_number() OVER (PARTITION BY a.item_id ORDER BY count(*) DESC, o.item_id) AS INTEGER) AS rank,
+       o.item_id AS other_id, count(*) AS n_shoppers
+FROM b a JOIN b o ON a.user_id = o.user_id AND a.item_id <> o.item_id
+GROUP BY a.item_id, o.item_id QUALIFY rank <= 10
+"""

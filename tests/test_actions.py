@@ -29,6 +29,7 @@ CASES = [
     ("bot_user_screen", A.bot_user_screen, A.BOT_USER_SCREEN_SQL),
     ("item_popularity_outliers", A.item_popularity_outliers, A.ITEM_POPULARITY_OUTLIERS_SQL),
     ("category_conversion_rates", A.category_conversion_rates, A.CATEGORY_CONVERSION_RATES_SQL),
+    ("items_bought_together", A.items_bought_together, A.ITEMS_BOUGHT_TOGETHER_SQL),
     ("user_behavior_features", A.user_behavior_features, A.USER_BEHAVIOR_FEATURES_SQL),
 ]
 
