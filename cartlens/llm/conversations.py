@@ -1,80 +1,67 @@
 """Chat conversations as training text, without logged snapshots of longer ones.
 
 A client that logs a conversation after every turn leaves many conversations
-that are prefixes of the last one.  Each conversation gets a running hash per
-turn.  A conversation whose final hash is also an inner hash of another one is
-such a snapshot, and only maximal conversations are rendered.
+that are prefixes of the last one.  Each turn gets a running hash of its
+conversation so far.  A conversation whose final hash is also the hash in front
+of another one's turn is such a snapshot, and only maximal conversations are
+rendered.
+
+The running hash is a running total of hashes of single turns.  Totals are made
+by ranges of turns, so one endless conversation is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.operators.windows import running_total
 from cartlens.storage import new_run_dir, write_table
 
-#: Turns of a conversation that are handled and rendered together.
-PART = 128
-
-
-def _chained(state: Column, item: Column) -> Column:
-    return F.md5(F.concat(state, item).cast("binary"))
+#: Two independent 64-bit hashes tell conversations apart.
+_HASHES = ["hash_a", "hash_b"]
 
 
-def _field(value: Column) -> Column:
-    """The value behind its length, so that different turns never read alike."""
-    return F.coalesce(F.concat(F.char_length(value).cast("string"), F.lit(":"), value), F.lit("-"))
+def _turn_hash(seed: int) -> Column:
+    # NULLs do not change a hash, so each field stands behind a flag.
+    fields = [part for name in ("turn", "role", "text") for part in (F.col(name).isNull(), F.col(name))]
+    return F.xxhash64(F.lit(seed), *fields).cast("decimal(20,0)")
 
 
 def _escaped(value: Column) -> Column:
     return F.replace(value, F.lit("<|"), F.lit("<\\|"))
 
 
-def rendered_conversations(turns: DataFrame) -> DataFrame:
+def rendered_conversations(turns: DataFrame, part_turns: int = 128) -> DataFrame:
     """Maximal conversations of `turns` (conv_id, turn, role, text) as marked-up text.
 
     Turns are ordered by turn (NULL last), role and text; repeated rows count
     once.  Of equal conversations the one with the smallest conv_id stays.
     NULL role reads as `unknown`, NULL text as empty; rows with a NULL conv_id
     belong to no conversation and are left out.  Text that looks like a mark is
-    escaped.  A conversation with turn numbers of PART or more comes in several
-    rows, numbered by `part`.
+    escaped.  A conversation of more than `part_turns` turns comes in several
+    rows, numbered by `part` from 0.
 
     Columns: conv_id, part, n_turns (in this part), snapshots (conversations
     that this one stands for, itself included, if they are equal) and text.
     """
     folder = new_run_dir(turns.sparkSession, "conversations")
-    rows = turns.where("conv_id IS NOT NULL").select(
-        "conv_id",
-        F.coalesce(F.floor(F.col("turn") / PART), F.lit((1 << 62) // PART)).alias("part"),
-        F.struct(F.col("turn").isNull().alias("late"), "turn", "role", "text").alias("row"),
-    )
-    parts = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("row")).alias("rows"))
-    items = F.transform("rows", lambda r: F.concat(F.coalesce(r["turn"].cast("string"), F.lit("-")), F.lit(";"), _field(r["role"]), _field(r["text"])))
-    chain = F.aggregate(
-        items, F.array(F.lit("")), lambda states, item: F.concat(states, F.array(_chained(F.element_at(states, -1), item)))
-    )
-    parts = write_table(parts.withColumn("chain", F.slice(chain, 2, F.size("rows"))), f"{folder}/parts")
-
-    # A state inside a part also stands on the parts before it.
-    earlier = Window.partitionBy("conv_id").orderBy("part")
-    before = F.md5(F.concat_ws(",", F.collect_list(F.element_at("chain", -1)).over(earlier.rowsBetween(Window.unboundedPreceding, -1))).cast("binary"))
-    states = parts.select("conv_id", "part", "chain", before.alias("before"), F.lead("part").over(earlier).isNull().alias("last"))
-    states = write_table(
-        states.select("conv_id", "last", F.size("chain").alias("n"), F.posexplode(F.transform("chain", lambda s: F.concat("before", s)))).select(
-            "conv_id", F.col("col").alias("state"), (F.col("last") & (F.col("pos") == F.col("n") - 1)).alias("final")
-        ),
-        f"{folder}/states",
-    )
-    whole = states.where("final").groupBy("state").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("snapshots"))
-    inner = states.where("NOT final").select("state").distinct()
-    maximal = whole.join(inner, "state", "left_anti").select("conv_id", "snapshots")
-
-    text = F.array_join(
-        F.transform(
-            "rows",
-            lambda r: F.concat(F.lit("<|"), _escaped(F.coalesce(r["role"], F.lit("unknown"))), F.lit("|>\n"), _escaped(F.coalesce(r["text"], F.lit(""))), F.lit("\n<|end|>\n")),
-        ),
-        "",
+    rows = turns.where("conv_id IS NOT NULL").select("conv_id", F.col("turn").isNull().alias("late"), "turn", "role", "text").distinct()
+    hashed = rows.select("*", F.lit(1).alias("place"), *(_turn_hash(seed).alias(name) for seed, name in enumerate(_HASHES)))
+    states = write_table(running_total(hashed, ["late", "turn", "role", "text"], ["place", *_HASHES], ["conv_id"]), f"{folder}/states")
+
+    def state(*sums: Column) -> list[Column]:
+        return [total.cast("decimal(38,0)").alias(name) for total, name in zip(sums, _HASHES)]
+
+    final = states.groupBy("conv_id").agg(*state(*(F.sum(name) for name in _HASHES)))
+    whole = final.groupBy(*_HASHES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("snapshots"))
+    before_a_turn = states.where("cum_place > 1").select(*state(*(F.col(f"cum_{name}") - F.col(name) for name in _HASHES))).distinct()
+    maximal = whole.join(before_a_turn, _HASHES, "left_anti").select("conv_id", "snapshots")
+
+    mark = F.concat(F.lit("<|"), _escaped(F.coalesce("role", F.lit("unknown"))), F.lit("|>\n"))
+    rendered = F.concat(mark, _escaped(F.coalesce("text", F.lit(""))), F.lit("\n<|end|>\n"))
+    lines = states.join(maximal, "conv_id").select(
+        "conv_id", F.floor((F.col("cum_place") - 1) / part_turns).alias("part"), "snapshots", F.struct("cum_place", rendered.alias("text")).alias("line")
     )
-    return parts.join(maximal, "conv_id").select("conv_id", "part", F.size("rows").alias("n_turns"), "snapshots", text.alias("text"))
+    parts = lines.groupBy("conv_id", "part", "snapshots").agg(F.array_sort(F.collect_list("line")).alias("lines"))
+    return parts.select("conv_id", "part", F.size("lines").alias("n_turns"), "snapshots", F.array_join("lines.text", "").alias("text"))

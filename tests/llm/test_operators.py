@@ -140,6 +140,30 @@ def test_conversations_keep_only_the_longest_log(spark):
     assert sorted(r["n_turns"] for r in got if r["conv_id"] == 7) == [44, 128, 128]
 
 
+def test_conversations_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+    turns = []  # made-up turns; many conversations begin alike, some turns are missing fields or tie
+    for conv in range(120):
+        for turn in range(rng.integers(1, 7)):
+            text = [None, "a", "b"][rng.choice(3, p=[0.1, 0.7, 0.2])]
+            turns.append((conv, None if rng.random() < 0.05 else turn, rng.choice(["user", None], p=[0.9, 0.1]), text))
+    turns += turns[::7]
+    logs = {}
+    for conv, turn, role, text in sorted(set(turns), key=lambda r: (r[0], r[1] is None, r[1] or 0, r[2] is not None, r[2] or "", r[3] is not None, r[3] or "")):
+        logs.setdefault(conv, []).append((turn, role, text))
+    expected = {}
+    for conv, log in logs.items():
+        equal = [c for c, other in logs.items() if other == log]
+        if conv == min(equal) and not any(len(other) > len(log) and other[: len(log)] == log for other in logs.values()):
+            expected[conv] = len(equal), "".join(f"<|{role or 'unknown'}|>\n{text or ''}\n<|end|>\n" for _, role, text in log)
+    table = spark.createDataFrame([(c, t, r if r is None else str(r), x) for c, t, r, x in turns], "conv_id long, turn long, role string, text string")
+    got = {}
+    for row in sorted(conversations.rendered_conversations(table.repartition(7), part_turns=2).collect(), key=lambda r: (r["conv_id"], r["part"])):
+        assert row["n_turns"] <= 2
+        got[row["conv_id"]] = row["snapshots"], got.get(row["conv_id"], (0, ""))[1] + row["text"]
+    assert got == expected
+
+
 def test_benchmark_items_are_found_in_any_place(spark):
     item = " ".join(f"q{i}" for i in range(40))
     changed = item.replace("q20", "other")
