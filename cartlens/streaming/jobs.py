@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cartlens.functions.calendar import epoch_timestamp
+from cartlens.functions.calendar import SECONDS_PER_HOUR, epoch_timestamp
 from cartlens.functions.text import contains_flag, normalized_token
 from cartlens.operators.profiling import (
     missing_count_aggs,
@@ -329,6 +329,71 @@ def hourly_actions_table(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(schema).parquet(output)
 
 
+_HOUR_COUNTS = StructType().add("hour_start", "timestamp").add("n_actions", "long").add("latest", "timestamp")
+_CLOSED_HOURS = StructType().add("hour_start", "timestamp").add("n_actions", "long")
+
+
+def closed_hours_writer(output: str, lateness_hours: int):
+    """A ``foreachBatch`` function for running counts per hour.  It logs the
+    changed counts, then reports the hours that closed with this micro-batch:
+    those whose closing time lies after the latest arrival of all earlier
+    batches, but not after the latest arrival now.  Both tables have one folder
+    per micro-batch, so a replayed batch replaces its own output."""
+    log_counts = changelog_writer(f"{output}/counts")
+    log_closed = changelog_writer(f"{output}/closed")
+    closes = F.col("hour_start") + F.make_dt_interval(hours=F.lit(lateness_hours + 1))
+
+    def write(counts: DataFrame, batch_id: int) -> None:
+        log_counts(counts, batch_id)
+        spark = counts.sparkSession
+        log = read_changelog(spark, f"{output}/counts", _HOUR_COUNTS).where(F.col("batch_id") <= batch_id)
+        before, now = log.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("latest"))), F.max("latest")).first()
+        closed = closes <= F.lit(now)
+        if before is not None:
+            closed = closed & (closes > F.lit(before))
+        current = log.where(closed).groupBy("hour_start").agg(F.max_by("n_actions", "batch_id").alias("n_actions"))
+        log_closed(current.where("n_actions > 0"), batch_id)
+
+    return write
+
+
+def start_closed_hours(
+    actions: DataFrame,
+    checkpoint: str,
+    output: str,
+    lateness_hours: int = 24,
+    trigger: dict | None = None,
+    replay_horizon: str | None = None,
+) -> StreamingQuery:
+    """Counts distinct actions per event-time hour and reports each hour once,
+    when it has closed: ``lateness_hours`` after its end, by arrival time.
+
+    An action counts if it arrives before its hour closes.  That depends on the
+    action alone, not on how arrivals are cut into micro-batches, so the result
+    is the same for any batch size and after any restart.  Actions must arrive
+    in the order of ``received_at``; replayed copies may come at any time."""
+    hour = epoch_timestamp(F.col("create_time") - F.pmod("create_time", F.lit(SECONDS_PER_HOUR)))
+    in_time = F.col("received_at") < hour + F.make_dt_interval(hours=F.lit(lateness_hours + 1))
+    counts = (
+        drop_replays(actions, "action_id", replay_horizon, "received_at")
+        .groupBy(hour.alias("hour_start"))
+        .agg(F.count_if(in_time).alias("n_actions"), F.max("received_at").alias("latest"))
+    )
+    return (
+        counts.writeStream.queryName("closed_hours")
+        .outputMode("update")
+        .foreachBatch(closed_hours_writer(output, lateness_hours))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**_trigger_kwargs(trigger))
+        .start()
+    )
+
+
+def closed_hours_table(spark: SparkSession, output: str) -> DataFrame:
+    """``(hour_start, n_actions)`` of every hour reported so far."""
+    return read_changelog(spark, f"{output}/closed", _CLOSED_HOURS).drop("batch_id")
+
+
 # --------------------------------------------------------------------------
 # card export files
 

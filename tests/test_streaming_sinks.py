@@ -165,3 +165,28 @@ def test_hourly_counts_drop_rows_later_than_the_allowance(spark, tmp_path):
     S.start_hourly_actions(S.action_stream(spark, source), checkpoint, output, lateness="2 hours").awaitTermination()
     got = {r["hour_start"].hour: r["n_actions"] for r in S.hourly_actions_table(spark, output).collect()}
     assert got == {10: 1, 11: 1, 12: 1, 13: 2}
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_hours_are_reported_once_after_closing(spark, tmp_path, files_per_batch):
+    """Hour 0 closes at 02:00 with an allowance of one hour."""
+    import datetime
+
+    start = datetime.datetime(2026, 3, 1)
+
+    def action(action_id, created, arrived):  # minutes after midnight
+        return (action_id, 1, 10, "pv", 1772323200 + 60 * created, start + datetime.timedelta(minutes=arrived), "u")
+
+    source, checkpoint, output = (str(tmp_path / p) for p in ("src", "ckpt", "out"))
+    late, unset_clock = action(4, 20, 120), (5, 1, 10, "pv", 0, start + datetime.timedelta(minutes=121), "u")
+    batches = [
+        [action(1, 5, 5), action(2, 59, 60)],
+        [action(1, 5, 5), action(3, 10, 119), action(6, 61, 119)],
+        [late, unset_clock, action(3, 10, 119)],
+        [action(7, 62, 125), action(8, 190, 190)],
+    ]
+    for arriving in (batches[:2], batches[2:]):  # stops in between
+        _arrive(spark, source, arriving)
+        S.start_closed_hours(S.action_stream(spark, source, files_per_batch), checkpoint, output, lateness_hours=1).awaitTermination()
+    got = sorted((r["hour_start"].hour, r["n_actions"]) for r in S.closed_hours_table(spark, output).collect())
+    assert got == [(0, 3), (1, 2)]
