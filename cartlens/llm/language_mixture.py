@@ -87,16 +87,23 @@ def learned_languages(docs: DataFrame, most_per_language: int = 1000) -> Languag
     return LanguageTables(names, np.log(table / table.sum(0)).astype(np.float32))
 
 
-def _shares(likelihood: np.ndarray, row: np.ndarray, count: int, allowed: np.ndarray, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's language shares among those allowed, and its log-likelihood."""
-    share = allowed / np.maximum(allowed.sum(1, keepdims=True), 1)
-    words = np.maximum(np.bincount(row, minlength=count), 1)[:, None]
+def _shares(likelihood: np.ndarray, words: np.ndarray, allowed: np.ndarray, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's language shares among those allowed, and its log-likelihood.
+
+    `likelihood` has a row per language and a column per word, text after text;
+    `words` is how many words each text has, at least one.
+    """
+    starts = np.cumsum(words) - words
+    share = allowed / allowed.sum(0)
     for _ in range(rounds):
-        weighted = likelihood * share[row]
-        total = np.maximum(weighted.sum(1), 1e-300)
-        weighted /= total[:, None]
-        share = np.stack([np.bincount(row, weighted[:, i], count) for i in range(likelihood.shape[1])], 1) / words
-    return share, np.bincount(row, np.log(total), count) if len(row) else np.zeros(count)
+        total = np.zeros(likelihood.shape[1])
+        for of_text, of_word in zip(share, likelihood):
+            total += np.repeat(of_text, words) * of_word
+        np.maximum(total, 1e-300, out=total)
+        # A word's part in a language is share * likelihood / total, and the share is the same all over a text.
+        weight = 1 / total
+        share = share * np.stack([np.add.reduceat(of_word * weight, starts) for of_word in likelihood]) / words
+    return share, np.add.reduceat(np.log(total), starts)
 
 
 def mixtures(texts: pa.Array, tables: LanguageTables, penalty: float = 2.0) -> np.ndarray:
@@ -105,35 +112,32 @@ def mixtures(texts: pa.Array, tables: LanguageTables, penalty: float = 2.0) -> n
     A language stays in a text's set if it raises the log-likelihood by more
     than `penalty` times half the logarithm of the number of words.
     """
-    count, n = len(texts), len(tables.names)
+    n = len(tables.names)
+    out = np.zeros((len(texts), n))
     cells, starts, row = word_trigrams(texts)
     if not len(cells) or not n:
-        return np.zeros((count, n))
+        return out
     by_word = np.add.reduceat(tables.likelihoods[cells], starts, axis=0)
-    likelihood = np.exp((by_word - by_word.max(1, keepdims=True)).astype(np.float64))
-    words = np.bincount(row, minlength=count)
+    likelihood = np.ascontiguousarray(np.exp((by_word - by_word.max(1, keepdims=True)).astype(np.float64)).T)
+    worded, words = np.unique(row, return_counts=True)
     cost = penalty * 0.5 * np.log(np.maximum(words, 2))
-    allowed = np.ones((count, n))
-    share, best = _shares(likelihood, row, count, allowed)
-    open_rows = words > 0
+    allowed = np.ones((n, len(words)))
+    share, best = _shares(likelihood, words, allowed)
+    undecided = np.ones(len(words), bool)
     for _ in range(n - 1):
         # Try to do without the rarest language that is left.
-        ranked = np.where(allowed > 0, share, np.inf)
-        weakest = ranked.argmin(1)
-        open_rows &= allowed.sum(1) > 1
-        if not open_rows.any():
+        at = np.flatnonzero(undecided)
+        if not len(at):
             break
-        picked = open_rows[row]
-        number = np.cumsum(open_rows) - 1
-        tried = allowed[open_rows]
-        tried[np.arange(len(tried)), weakest[open_rows]] = 0
-        new_share, new_best = _shares(likelihood[picked], number[row[picked]], len(tried), tried)
-        better = new_best > best[open_rows] - cost[open_rows]
-        at = np.flatnonzero(open_rows)
+        tried = allowed[:, at]
+        tried[np.where(tried > 0, share[:, at], np.inf).argmin(0), np.arange(len(at))] = 0
+        new_share, new_best = _shares(likelihood[:, np.repeat(undecided, words)], words[at], tried)
+        better = new_best > best[at] - cost[at]
         taken = at[better]
-        allowed[taken], share[taken], best[taken] = tried[better], new_share[better], new_best[better]
-        open_rows[at[~better]] = False
-    return share * (words > 0)[:, None]
+        allowed[:, taken], share[:, taken], best[taken] = tried[:, better], new_share[:, better], new_best[better]
+        undecided[at[~better]] = False
+    out[worded] = share.T
+    return out
 
 
 def languages(docs: DataFrame, tables: LanguageTables) -> DataFrame:
@@ -148,7 +152,7 @@ def languages(docs: DataFrame, tables: LanguageTables) -> DataFrame:
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text", 1 << 19):
                 share = mixtures(part.column("text"), shared.value)
                 lettered = [any(map(str.isalpha, text.as_py() or "")) for text in part.column("text")]
                 rows = []
