@@ -1,19 +1,15 @@
 """Finding benchmark items inside documents.
 
-Every stretch of a document with as many words as an item is a window.  A
-window's SimHash fingerprint is compared with those of the items of its size:
-cut into more blocks than bits may differ, two fingerprints within the radius
-agree in at least one block, so a lookup by blocks misses none of them.  The
-windows found are confirmed by the exact similarity of their word shingles,
-weighted by how often each occurs.
-
-Windows with too few word pairs of any item cannot reach the similarity;
-running counts leave them out before fingerprints are made.
+Texts are compared by their word shingles, weighted by how often each occurs.
+A stretch of text that is similar enough to an item shares so many shingles
+with it that at least one of a few chosen ones is among them: those which the
+fewest items have.  Looking these up finds every place where the item may
+stand, and there the exact similarity of each window of about the item's
+length is computed.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,169 +19,135 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.words import NON_ALPHANUMERIC, Words, hashed_words, mixed, shingled, slices
+from cartlens.llm.words import NON_ALPHANUMERIC, Words, hashed_words, shingled, slices
 from cartlens.workers import ship_package
 
-#: Bits in which a fingerprint may differ; a changed word in a short item flips about four.
-RADIUS = 11
 #: Words by which a copy may be longer or shorter than its item.
 SLACK = 2
-_BITS = np.arange(64, dtype=np.uint64)
-_BORDERS = np.linspace(0, 64, RADIUS + 2).astype(int)
-
-
-def _votes(hashes: np.ndarray) -> np.ndarray:
-    """1 or -1 per word and bit."""
-    return np.where((mixed(hashes)[:, None] >> _BITS) & np.uint64(1), 1, -1).astype(np.int32)
-
-
-def _fingerprints(sums: np.ndarray) -> np.ndarray:
-    return np.packbits(sums > 0, axis=1, bitorder="little").view(np.uint64).ravel()
-
-
-def _blocks(fingerprints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each fingerprint and block a key of the size, the block's number and its bits."""
-    keys = np.empty((len(fingerprints), RADIUS + 1), np.int64)
-    for i, (a, b) in enumerate(zip(_BORDERS[:-1], _BORDERS[1:])):
-        bits = (fingerprints >> np.uint64(a)) & np.uint64((1 << (b - a)) - 1)
-        keys[:, i] = (sizes * (RADIUS + 1) + i) * 64 + bits.astype(np.int64)
-    return keys
+#: Pairs of places and items that are looked at together.
+_MOST_PAIRS = 1_000_000
+_LOW_BITS = np.uint64(0xFFFFF)
 
 
 def _lowered(texts: pa.Array | pa.ChunkedArray) -> Words:
     return hashed_words(pc.utf8_lower(texts), NON_ALPHANUMERIC)
 
 
-def _pairs(hashes: np.ndarray) -> np.ndarray:
-    """A hash for each word with the next one."""
-    return mixed(hashes[:-1] * np.uint64(3) + hashes[1:])
-
-
-def _bag(hashes: np.ndarray, words: int) -> Counter:
-    return Counter(shingled(hashes, np.array([0, len(hashes)]), words)[0].tolist())
-
-
-def weighted_similarity(a: Counter, b: Counter) -> float:
-    """Jaccard similarity of bags: each shingle weighs as often as it occurs."""
-    both = (a & b).total()
-    return both / (a.total() + b.total() - both)
+@dataclass
+class Item:
+    """An item's distinct shingles in ascending order, how often each occurs, and their total."""
+
+    shingles: np.ndarray
+    counts: np.ndarray
+    total: int
+
+    def best_window(self, shingles: np.ndarray, starts: int) -> tuple[float, int]:
+        """The highest similarity of a window that begins in the first `starts` places, and where it begins."""
+        index = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
+        at = np.flatnonzero(self.shingles[index] == shingles)
+        # A shingle counts in a window unless the window already holds as many equal ones as the item does.
+        order = np.argsort(index[at], kind="stable")
+        kind = index[at][order]
+        before = np.arange(len(at)) - self.counts[kind]
+        enough = (before >= 0) & (kind[before] == kind)
+        earlier = np.full(len(at), -1)
+        earlier[order[enough]] = at[order[before[enough]]]
+        best = 0.0, 0
+        for size in range(max(self.total - SLACK, 1), self.total + SLACK + 1):
+            fitting = min(starts, len(shingles) - size + 1)
+            if fitting < 1:
+                break
+            begins = np.bincount(np.maximum(earlier, np.maximum(at - size, -1)) + 1, minlength=len(shingles) + 1)
+            both = np.cumsum(begins - np.bincount(at + 1, minlength=len(shingles) + 1))[:fitting]
+            start = int(np.argmax(both))
+            similarity = int(both[start]) / (self.total + size - int(both[start]))
+            if (similarity, -start) > (best[0], -best[1]):
+                best = similarity, start
+        return best
 
 
 @dataclass
 class ItemIndex:
-    """Items of a benchmark, prepared for lookups by window."""
+    """Items of a benchmark, prepared for lookups by shingle."""
 
     ids: list
-    words: int
     threshold: float
-    sizes: np.ndarray
-    fingerprints: np.ndarray
-    bags: list[Counter]
-    vocabulary: np.ndarray
-    keys: np.ndarray
-    owners: np.ndarray
+    items: list[Item]
+    #: By words per shingle, the chosen shingles in ascending order and the item of each.
+    #: An item of fewer words than a shingle is one shingle of its own length.
+    chosen: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
-    def of(cls, items: pa.Table, words: int, threshold: float) -> ItemIndex:
-        found = _lowered(items["text"].combine_chunks())
+    def of(cls, table: pa.Table, words: int, threshold: float) -> ItemIndex:
+        found = _lowered(table["text"].combine_chunks())
         each = [found.hashes[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:])]
-        some = [i for i, one in enumerate(each) if len(one)]
-        each, ids = [each[i] for i in some], items["item_id"].to_pylist()
-        sizes = np.array([len(one) for one in each], np.int64)
-        sums = np.array([_votes(one).sum(0) for one in each]).reshape(-1, 64)
-        fingerprints = _fingerprints(sums) if some else np.zeros(0, np.uint64)
-        keys = _blocks(fingerprints, sizes).ravel()
-        order = np.argsort(keys, kind="stable")
-        return cls(
-            [ids[i] for i in some], words, threshold, sizes, fingerprints, [_bag(one, words) for one in each],
-            np.unique(np.concatenate([np.zeros(0, np.uint64), *(_pairs(one) if len(one) > 1 else one for one in each)])), keys[order], order // (RADIUS + 1),
-        )
+        ids = [item_id for item_id, one in zip(table["item_id"].to_pylist(), each) if len(one)]
+        each = [one for one in each if len(one)]
+        widths = [min(len(one), words) for one in each]
+        items = []
+        for one, width in zip(each, widths):
+            shingles, counts = np.unique(shingled(one, np.array([0, len(one)]), width)[0], return_counts=True)
+            items.append(Item(shingles, counts, int(counts.sum())))
+        _, kind, shared_by = np.unique(np.concatenate([np.zeros(0, np.uint64), *(item.shingles for item in items)]), return_inverse=True, return_counts=True)
+        chosen: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        at = 0
+        for number, (item, width) in enumerate(zip(items, widths)):
+            order = np.argsort(shared_by[kind[at : at + len(item.shingles)]], kind="stable")
+            at += len(item.shingles)
+            # Similar windows hold `least` of the item's shingles, so they cannot lack all of these.
+            least = max(int(np.ceil(threshold * item.total - 1e-9)), 1)
+            few = order[: int(np.searchsorted(np.cumsum(item.counts[order]), item.total - least + 1)) + 1]
+            chosen.setdefault(width, []).append((item.shingles[few], np.full(len(few), number)))
+        lookups = {}
+        for width, parts in chosen.items():
+            keys, owners = (np.concatenate(column) for column in zip(*parts))
+            order = np.argsort(keys, kind="stable")
+            lookups[width] = keys[order], owners[order]
+        return cls(ids, threshold, items, lookups)
 
     def __post_init__(self) -> None:
-        self.known = np.zeros(1 << 20, bool)
-        self.known[(self.vocabulary & np.uint64(0xFFFFF)).astype(np.int64)] = True
-
-    def _in_vocabulary(self, hashes: np.ndarray) -> np.ndarray:
-        out = self.known[(hashes & np.uint64(0xFFFFF)).astype(np.int64)]
-        at = np.flatnonzero(out)
-        index = np.minimum(np.searchsorted(self.vocabulary, hashes[at]), len(self.vocabulary) - 1)
-        out[at] = self.vocabulary[index] == hashes[at]
-        return out
-
-    def _least_known(self, size: int) -> int:
-        """Pairs of a window that must occur in some item: similar runs of shingles cover them."""
-        whole = size - 1 if size <= self.words else int(np.ceil(self.threshold * (size - self.words + 1))) + self.words - 2
-        return max(whole - SLACK, 1)
-
-    def _windows(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-        """Starts of windows that may hold an item, by window size."""
-        running = np.concatenate([[0], np.cumsum(self._in_vocabulary(_pairs(hashes)), dtype=np.int32)]).astype(np.int32)
-        row_end = np.repeat(bounds[1:], np.diff(bounds))
-        for size in np.unique(self.sizes).tolist():
-            if size > len(hashes):
-                continue
-            if size == 1:
-                at = np.flatnonzero(self._in_vocabulary(hashes))
-            else:
-                at = np.flatnonzero(running[size - 1 :] - running[: len(running) - size + 1] >= self._least_known(size))
-            at = at[at + size <= row_end[at]]
-            if len(at):
-                yield at, size
-
-    def _similarity(self, hashes: np.ndarray, start: int, end: int, item: int) -> float:
-        """The item's similarity to the words at `start`, up to `end` and as long as fits best."""
-        size = int(self.sizes[item])
-        best = weighted_similarity(self.bags[item], _bag(hashes[start : start + size], self.words))
-        if self.threshold / 2 < best < 1:
-            for other in range(max(size - SLACK, 1), size + SLACK + 1):
-                if other != size and start + other <= end:
-                    best = max(best, weighted_similarity(self.bags[item], _bag(hashes[start : start + other], self.words)))
-        return best
+        # A small table of low bits turns most shingles away before the search.
+        self.known = np.zeros(int(_LOW_BITS) + 1, bool)
+        for keys, _ in self.chosen.values():
+            self.known[(keys & _LOW_BITS).astype(np.int64)] = True
+        self.longest = np.array([item.total + SLACK for item in self.items], np.int64)
+
+    def _places(self, hashes: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[tuple[int, int, int, int]]:
+        """Item, row, and the first and last shingle of each stretch in which windows with a chosen shingle begin."""
+        keys, owners = self.chosen[width]
+        at = np.flatnonzero(self.known[(hashes & _LOW_BITS).astype(np.int64)])
+        left = np.searchsorted(keys, hashes[at], "left")
+        counts = np.searchsorted(keys, hashes[at], "right") - left
+        at, left, counts = at[counts > 0], left[counts > 0], counts[counts > 0]
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(counts) // _MOST_PAIRS)) + 1):
+            n = counts[part]
+            item = owners[np.repeat(left[part] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            place = np.repeat(at[part], n)
+            order = np.lexsort((place, item))
+            item, place = item[order], place[order]
+            row = np.searchsorted(bounds, place, "right") - 1
+            apart = (np.diff(item) != 0) | (np.diff(row) != 0) | (np.diff(place) > self.longest[item[1:]])
+            first = np.flatnonzero(np.concatenate([np.ones(min(len(item), 1), bool), apart]))
+            last = np.append(first[1:], len(item))[: len(first)] - 1
+            begin = np.maximum(place[first] - self.longest[item[first]] + 1, bounds[row[first]])
+            yield from zip(item[first].tolist(), row[first].tolist(), begin.tolist(), place[last].tolist())
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, int, float]]:
         """Row, item number, first word and similarity of each item's best window in each text."""
         found = _lowered(texts)
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        known: dict[tuple[int, bytes], float] = {}  # repetitive texts hold the same window many times
-        if not len(self.ids) or not len(found.hashes):
-            return []
-        for starts, size in self._windows(found.hashes, found.bounds):
-            for at in np.array_split(starts, 1 + len(starts) // 50_000):
-                for start, item in self._near(found.hashes, at, size):
-                    row = int(np.searchsorted(found.bounds, start, "right")) - 1
-                    if best.get((row, item), (0.0, 0))[0] == 1:
-                        continue
-                    end = min(start + size + SLACK, int(found.bounds[row + 1]))
-                    window = item, found.hashes[start:end].tobytes()
-                    if (similarity := known.get(window)) is None:
-                        similarity = known[window] = self._similarity(found.hashes, start, end, item)
-                    if similarity >= self.threshold and similarity > best.get((row, item), (0.0, 0))[0]:
-                        best[row, item] = similarity, int(start - found.bounds[row])
+        for width in self.chosen:
+            hashes, bounds = shingled(found.hashes, found.bounds, width)
+            for number, row, begin, last in self._places(hashes, bounds, width):
+                item, end = self.items[number], int(bounds[row + 1])
+                last = min(last, end - item.total)
+                if last < begin:
+                    continue
+                similarity, start = item.best_window(hashes[begin : min(last + item.total + SLACK, end)], last - begin + 1)
+                if similarity >= self.threshold and similarity > best.get((row, number), (0.0, 0))[0]:
+                    best[row, number] = similarity, int(begin + start - bounds[row])
         return [(row, item, start, similarity) for (row, item), (similarity, start) in sorted(best.items())]
 
-    def _near(self, hashes: np.ndarray, at: np.ndarray, size: int) -> list[tuple[int, int]]:
-        """Windows and items of the same size whose fingerprints differ in at most RADIUS bits, the closest first."""
-        if not len(at):
-            return []
-        # Running sums over the words that these windows cover.
-        covered = np.zeros(at[-1] + size - at[0] + 1, np.int32)
-        np.add.at(covered, at - at[0], 1)
-        np.add.at(covered, at - at[0] + size, -1)
-        inside = np.flatnonzero(np.cumsum(covered)[:-1] > 0)
-        sums = np.zeros((len(inside) + 1, 64), np.int32)
-        np.cumsum(_votes(hashes[at[0] + inside]), axis=0, out=sums[1:])
-        first = np.searchsorted(inside, at - at[0])
-        fingerprints = _fingerprints(sums[first + size] - sums[first])
-        keys = _blocks(fingerprints, np.full(len(at), size)).ravel()
-        left, right = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
-        counts = right - left
-        window = np.repeat(np.arange(len(keys)) // (RADIUS + 1), counts)
-        owner = self.owners[np.repeat(left - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
-        distance = np.bitwise_count(fingerprints[window] ^ self.fingerprints[owner])
-        close = distance <= RADIUS
-        found = set(zip(distance[close].tolist(), at[window[close]].tolist(), owner[close].tolist()))
-        return [(start, item) for _, start, item in sorted(found)]
-
 
 def _indexes(benchmark: DataFrame, words: int, threshold: float, most_bytes: int) -> Iterator[ItemIndex]:
     """The benchmark in blocks small enough to be sent to every executor."""

@@ -7,6 +7,7 @@ import itertools
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -177,6 +178,47 @@ def test_benchmark_items_are_found_in_any_place(spark):
     assert {r["doc_id"] for r in decontamination.decontaminated(docs, items).collect()} == {2, 3, 4, 5}
 
 
+def test_benchmark_items_with_new_last_words_are_all_found():
+    items = [[f"i{n}x{i}" for i in range(25)] for n in range(400)]
+    texts = [" ".join(["before"] * 9 + item[:-3] + [f"new{n}x{i}" for i in range(12)]) for n, item in enumerate(items)]
+    table = pa.table({"item_id": range(400), "text": [" ".join(item) for item in items]})
+    found = decontamination.ItemIndex.of(table, 5, 0.75).matches(pa.array(texts))
+    assert [(row, n) for row, n, *_ in found] == [(n, n) for n in range(400)]
+
+
+def most_similar(item, text, words=5, slack=2):
+    """The highest weighted similarity of the item to any window of about its length."""
+
+    def bag(part):
+        return Counter(tuple(part[i : i + words]) for i in range(max(len(part) - words + 1, 1)))
+
+    best, whole = 0.0, bag(item)
+    for size in range(max(len(item) - slack, 1), min(len(item) + slack, len(text)) + 1):
+        for start in range(len(text) - size + 1):
+            window = bag(text[start : start + size])
+            best = max(best, (whole & window).total() / (whole | window).total())
+    return best
+
+
+def test_edited_benchmark_items_equal_brute_force():
+    rng = np.random.default_rng(11)
+    items = [[f"i{n}x{i}" for i in range(size)] for n, size in enumerate([3, 5, 9, 15, *[25, 38, 59] * 5])]
+    items.append(["again", "and"] * 12)  # repeated shingles
+    texts = []
+    for item in items:
+        for changed in range(10):
+            for side in ("first", "last", "any"):
+                copy = list(item)
+                places = {"first": range(changed), "last": range(-changed, 0), "any": rng.integers(0, len(item), changed // 3)}[side]
+                for at in places:
+                    copy[at % len(item)] = f"new{rng.integers(10**6)}"
+                texts.append([*(f"b{rng.integers(10**6)}" for _ in range(7)), *copy, *(f"a{rng.integers(10**6)}" for _ in range(7))])
+    table = pa.table({"item_id": range(len(items)), "text": [" ".join(item) for item in items]})
+    found = decontamination.ItemIndex.of(table, 5, 0.75).matches(pa.array([" ".join(text) for text in texts]))
+    expected = {(row, n): s for row, text in enumerate(texts) for n, item in enumerate(items) if set(item) & set(text) and (s := most_similar(item, text)) >= 0.75}
+    assert {(row, n): similarity for row, n, _, similarity in found} == expected
+
+
 def test_pairs_of_features_are_learned(spark):
     """Neither word alone is toxic; both together are."""
     texts = [" ".join(["filler", *(["insult"] if i & 1 else ["kind"]), *(["group"] if i & 2 else ["thing"])]) for i in range(80)]
