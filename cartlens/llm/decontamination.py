@@ -140,9 +140,6 @@ class ItemIndex:
             hashes, bounds = shingled(found.hashes, found.bounds, width)
             for number, row, begin, last in self._places(hashes, bounds, width):
                 item, end = self.items[number], int(bounds[row + 1])
-                last = min(last, end - item.total)
-                if last < begin:
-                    continue
                 similarity, start = item.best_window(hashes[begin : min(last + item.total + SLACK, end)], last - begin + 1)
                 if similarity >= self.threshold and similarity > best.get((row, number), (0.0, 0))[0]:
                     best[row, number] = similarity, int(begin + start - bounds[row])

@@ -219,6 +219,16 @@ def test_edited_benchmark_items_equal_brute_force():
     assert {(row, n): similarity for row, n, _, similarity in found} == expected
 
 
+def test_shortened_benchmark_items_at_the_end_of_a_text():
+    items = [[f"i{n}x{i}" for i in range(size)] for n, size in enumerate([4, 7, 8, 12, 15, 40])]
+    texts = [[*before, *item[first : len(item) - cut]] for item in items for cut in range(4) for first in range(3) for before in ([], ["before"] * 9)]
+    table = pa.table({"item_id": range(len(items)), "text": [" ".join(item) for item in items]})
+    found = decontamination.ItemIndex.of(table, 5, 0.75).matches(pa.array([" ".join(text) for text in texts]))
+    expected = {(row, n): s for row, text in enumerate(texts) for n, item in enumerate(items) if set(item) & set(text) and (s := most_similar(item, text)) >= 0.75}
+    assert {(row, n): similarity for row, n, _, similarity in found} == expected
+    assert (texts.index(items[4][:-2]), 4) in expected
+
+
 def test_pairs_of_features_are_learned(spark):
     """Neither word alone is toxic; both together are."""
     texts = [" ".join(["filler", *(["insult"] if i & 1 else ["kind"]), *(["group"] if i & 2 else ["thing"])]) for i in range(80)]
