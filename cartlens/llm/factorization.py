@@ -95,10 +95,11 @@ def _fit(
 
 def bounded_sample(labelled: DataFrame, counts: dict, most: int) -> DataFrame:
     """About `most` rows of each label, or all there are, chosen by a hash of doc_id."""
-    chosen = F.lit(False)
+    chosen, place = F.lit(False), F.xxhash64("doc_id", F.lit(1))
     for label, count in counts.items():
-        share = min(1.0, most / count)
-        chosen = chosen | ((F.col("label") == label) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000)))
+        # Hashes are spread over all 64-bit whole numbers; the lowest ones are taken.
+        few = F.lit(True) if count <= most else place < F.lit(most * 2**64 // count - 2**63)
+        chosen = chosen | ((F.col("label") == label) & few)
     return labelled.where(chosen)
 
 

@@ -229,6 +229,14 @@ def test_shortened_benchmark_items_at_the_end_of_a_text():
     assert (texts.index(items[4][:-2]), 4) in expected
 
 
+def test_frequent_labels_keep_their_sample(spark):
+    many = 20_000_000
+    labelled = spark.range(many).selectExpr("id AS doc_id", "int(id < 3) AS label")
+    found = factorization.bounded_sample(labelled, {0: many - 3, 1: 3}, 15).groupBy("label").count().collect()
+    sizes = {row["label"]: row["count"] for row in found}
+    assert sizes[1] == 3 and 5 <= sizes[0] <= 30
+
+
 def test_pairs_of_features_are_learned(spark):
     """Neither word alone is toxic; both together are."""
     texts = [" ".join(["filler", *(["insult"] if i & 1 else ["kind"]), *(["group"] if i & 2 else ["thing"])]) for i in range(80)]
