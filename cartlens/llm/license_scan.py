@@ -48,8 +48,10 @@ NOTICES = {
     "all rights reserved": "all-rights-reserved",
 }
 _TAG = "spdx license identifier"
-_TAGGED = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
-_TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+_TAGGED = re.compile(r"SPDX-License-Identifier:", re.IGNORECASE)
+#: An expression ends with its line, a comment or where the next tag begins.
+_END = re.compile(r"[\r\n]|--+>|\*/|SPDX-License-Identifier:", re.IGNORECASE)
+_TOKEN = re.compile(_END.pattern + r"|[()]|[A-Z0-9](?:[A-Z0-9.+:-]*[A-Z0-9+])?", re.IGNORECASE)
 _RANK = {"or": 1, "and": 2, "with": 3}
 #: Identifiers that start like this ask for nothing beyond attribution.
 PERMISSIVE = ("mit", "apache", "bsd", "isc", "bsl", "cc0", "cc-by-1", "cc-by-2", "cc-by-3", "cc-by-4", "unlicense", "zlib", "0bsd")
@@ -57,48 +59,50 @@ PERMISSIVE = ("mit", "apache", "bsd", "isc", "bsl", "cc0", "cc-by-1", "cc-by-2",
 _TO_WORDS = bytes(0x20 if b in NON_ALPHANUMERIC else b + 0x20 if 0x41 <= b <= 0x5A else b for b in range(256))
 
 
-def postfix(expression: str) -> list[str] | None:
-    """The licence expression in postfix order, lower-cased; None if it is malformed.
+def postfix(text: str, start: int = 0) -> list[str] | None:
+    """The licence expression at `start` in postfix order, lower-cased; None if there is none or it breaks off.
 
-    `with` binds before `and`, and `and` before `or`.
+    `with` binds before `and`, and `and` before `or`.  Words that cannot
+    continue the expression are not part of it.
     """
     out: list[str] = []
     waiting: list[str] = []
-    operand_next = True
-    for token in _TOKEN.findall(expression.lower()):
+    operand_next, depth = True, 0
+    whole: tuple[int, list[str]] | None = None  # the longest valid start: its share of `out`, and what follows
+    for found in _TOKEN.finditer(text, start):
+        token = found[0].lower()
+        if _END.fullmatch(token):
+            break
+        closing = token == ")" or token in _RANK
+        if closing == operand_next or (token == ")" and not depth):
+            return whole and out[: whole[0]] + whole[1]
         if token == "(":
-            if not operand_next:
-                return None
             waiting.append(token)
-        elif token == ")" or token in _RANK:
-            if operand_next:
-                return None
+            depth += 1
+        elif closing:
             while waiting and waiting[-1] != "(" and (token == ")" or _RANK[waiting[-1]] >= _RANK[token]):
                 out.append(waiting.pop())
             if token == ")":
-                if not waiting:
-                    return None
                 waiting.pop()
+                depth -= 1
             else:
                 waiting.append(token)
                 operand_next = True
-        elif operand_next:
+        else:
             out.append(token)
             operand_next = False
-        else:
-            return None
-    if operand_next or "(" in waiting:
-        return None
-    return out + waiting[::-1]
+        if not operand_next and not depth:
+            whole = len(out), waiting[::-1]
+    return None if operand_next or depth else out + waiting[::-1]
 
 
-def evaluated(expression: str) -> tuple[set[str], bool] | None:
-    """The licences named by the expression and whether it can be met by permissive ones alone.
+def evaluated(text: str, start: int = 0) -> tuple[set[str], bool] | None:
+    """The licences named by the expression at `start` and whether it can be met by permissive ones alone.
 
     One side of `or` is enough, `and` needs both, and an exception behind
     `with` changes nothing of its licence's kind.
     """
-    order = postfix(expression)
+    order = postfix(text, start)
     if order is None:
         return None
     values: list[tuple[set[str], bool]] = []
@@ -142,8 +146,8 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> dict:
         else:
             extra.add(NOTICES[phrase])
     permissive, parsed = None, 0
-    for expression in _TAGGED.findall(text) if tagged else ():
-        if value := evaluated(expression):
+    for tag in _TAGGED.finditer(text) if tagged else ():
+        if value := evaluated(text, tag.end()):
             extra |= value[0]
             permissive = value[1] if permissive is None else permissive and value[1]
             parsed += 1

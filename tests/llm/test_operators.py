@@ -128,6 +128,28 @@ def test_licences(spark):
     assert license_scan.postfix("a or b and c with d") == ["a", "b", "c", "d", "with", "and", "or"]
 
 
+@pytest.mark.parametrize(
+    ("text", "labels", "permissive"),
+    [
+        ("<!-- SPDX-License-Identifier: MIT -->", "mit", True),
+        ("/* SPDX-License-Identifier: GPL-2.0+ OR MIT */ or more", "gpl-2.0+,mit", True),
+        ("(* SPDX-License-Identifier: (MIT AND GPL-2.0-only) *)", "gpl-2.0-only,mit", False),
+        ("SPDX-License-Identifier: ISC Copyright of the authors (all)", "isc", True),
+        ("SPDX-License-Identifier: ISC. See the file", "isc", True),
+        ("SPDX-License-Identifier: MIT (see the file)", "mit", True),
+        ("SPDX-License-Identifier: MIT AND (see the file)", "mit", True),
+        ("SPDX-License-Identifier: MIT SPDX-License-Identifier: GPL-2.0-only", "gpl-2.0-only,mit", False),
+        ("**SPDX-License-Identifier:** `MIT`", "mit", True),
+        ("<!-- SPDX-License-Identifier: MIT AND -->", "", None),
+        ("SPDX-License-Identifier: (MIT OR ISC\nApache-2.0)", "", None),
+        ("SPDX-License-Identifier:\nMIT", "", None),
+    ],
+)
+def test_licence_tags_end_before_other_text(text, labels, permissive):
+    found = license_scan.scan_text(text, license_scan._automaton())
+    assert (found["labels"], found["permissive"]) == (labels, permissive)
+
+
 def test_conversations_keep_only_the_longest_log(spark):
     def log(conv, *texts):  # made-up turns
         return [(conv, i, "user" if i % 2 == 0 else "assistant", text) for i, text in enumerate(texts)]
