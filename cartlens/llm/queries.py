@@ -16,6 +16,7 @@ from cartlens.llm.license_scan import license_labels
 from cartlens.llm.near_dedup import near_duplicates
 from cartlens.llm.packing import packed_sequences
 from cartlens.llm.quality import quality, quality_model
+from cartlens.llm.ranked_search import ranked_documents
 from cartlens.llm.token_counts import token_counts
 from cartlens.llm.toxicity import toxicity, toxicity_model
 from cartlens.sources.tables import read_table
@@ -87,3 +88,8 @@ def training_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the place of each."""
     return contaminations(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
