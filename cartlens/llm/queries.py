@@ -11,9 +11,11 @@ from cartlens.llm.conversations import rendered_conversations
 from cartlens.llm.decontamination import contaminations
 from cartlens.llm.exact_dedup import exact_copies
 from cartlens.llm.factorization import held_out
+from cartlens.llm.hard_negatives import hard_negatives
 from cartlens.llm.language_mixture import languages, learned_languages
 from cartlens.llm.license_scan import license_labels
 from cartlens.llm.near_dedup import near_duplicates
+from cartlens.llm.nearest_vectors import nearest_vectors
 from cartlens.llm.packing import packed_sequences
 from cartlens.llm.quality import quality, quality_model
 from cartlens.llm.ranked_search import ranked_documents
@@ -93,3 +95,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that fit each benchmark item best."""
     return ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def vector_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of each vector whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def vector_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for each vector whose id is divisible by 50.
+
+    Where an id is divisible by 7, the label first moves on by one, so that
+    close vectors of different labels occur.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives(vectors, vectors.where("vec_id % 50 = 0"))
