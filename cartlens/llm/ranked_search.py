@@ -66,17 +66,17 @@ class Segment:
             lists[:n_short] = [(documents, sums)]
         return lists
 
-    def best(self, terms: np.ndarray, k: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    def best(self, terms: np.ndarray, k: int, least: int, step: int = STEP) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of the `k` best documents, highest first; those under `least` may be missing."""
         lists = sorted(self._lists(terms), key=lambda one: one[1].max())
         upto = np.cumsum([scores.max() for _, scores in lists])
         found, found_scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for start in range(0, self.size, STEP):
+        for start in range(0, self.size, step):
             # Documents that stand in the first `rest` lists alone stay under `least`.
             rest = int(np.searchsorted(upto, least))
-            sums = np.zeros(STEP, np.int64)
+            sums = np.zeros(step, np.int64)
             for documents, scores in lists[rest:]:
-                a, b = np.searchsorted(documents, (start, start + STEP))
+                a, b = np.searchsorted(documents, (start, start + step))
                 sums[documents[a:b] - start] += scores[a:b]
             here = np.flatnonzero(sums)
             sums = sums[here]
