@@ -29,7 +29,7 @@ from cartlens.llm.words import distinct_in_rows, hashed_words, mixed, shingled,
 from cartlens.storage import new_run_dir, write_table
 from cartlens.workers import ship_package
 
-#: A pair at the threshold of 0.75 misses all bands with a probability of 2e-5.
+#: A pair at the threshold of 0.75 misses all bands with a probability of 2e-5; its sketches are taken for those of unlike texts less often still.
 BANDS, ROWS = 40, 5
 _SAMPLES, _BITS = 2048, 4096
 
@@ -70,7 +70,7 @@ def odd_sketch(values: np.ndarray) -> tuple[bytes, int]:
 
 
 def may_be_similar(differing, samples_a, samples_b, sizes_a, sizes_b, threshold: float):
-    """Whether sets with so many differing sketch bits can reach the threshold, within four standard deviations."""
+    """Whether sets with so many differing sketch bits can reach the threshold, within six standard deviations."""
     differing = np.minimum(differing, _BITS * 0.49)
     unlike = -_BITS / 2 * np.log1p(-2 * differing / _BITS)
     alike = (samples_a + samples_b - unlike) / 2
@@ -79,7 +79,7 @@ def may_be_similar(differing, samples_a, samples_b, sizes_a, sizes_b, threshold:
     from_samples = threshold * (1 - threshold) * np.minimum(filled, 2 * (union - filled))
     from_bits = np.maximum(_BITS / 4 * np.expm1(4 * unlike / _BITS) - unlike, 0) / 4
     possible = np.minimum(sizes_a, sizes_b) >= threshold * np.maximum(sizes_a, sizes_b)
-    return possible & (alike >= threshold * filled - 1 - 4 * np.sqrt(from_samples + from_bits))
+    return possible & (alike >= threshold * filled - 2 - 6 * np.sqrt(from_samples + from_bits))
 
 
 def _bitmaps(column: pa.Array) -> np.ndarray:
@@ -221,11 +221,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75, bl
     folder = new_run_dir(spark, "near-duplicates")
     signed = write_table(signatures(docs, words), f"{folder}/signatures")
 
-    classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node"))
+    # Equal sets have equal bands, so a class takes part once, whatever its rows.
+    classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     classes = write_table(classes, f"{folder}/classes")
-    banded = signed.select("digest", F.col("doc_id").alias("node"), "bands").join(classes, ["digest", "node"]).select("node", F.explode("bands").alias("bucket"))
+    banded = classes.select("node", F.explode(F.array_distinct("bands")).alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = write_table(banded.join(buckets.drop("last"), "bucket").distinct(), f"{folder}/members")
+    members = write_table(banded.join(buckets.drop("last"), "bucket"), f"{folder}/members")
     involved = members.select(F.col("node").alias("doc_id")).distinct()
     sets = write_table(_sets(docs.join(involved, "doc_id", "left_semi"), words), f"{folder}/sets")
 

@@ -5,6 +5,7 @@ its own by best-fit decreasing.  Dual-feasible functions give a lower bound of
 the bins that a partition needs.  Bins that cannot be saved by any exchange are
 settled; where a partition may have a bin too many, the documents of its
 emptiest bins move on, meet those of other partitions and are packed again.
+Each round takes a fraction of the one before, in partitions of the same size.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from cartlens.llm.pieces import TextEncoder
 from cartlens.storage import new_run_dir, write_table
 from cartlens.workers import ship_package
 
+#: Each round packs again at most this fraction (1 / REOPENED) of its pieces.
+REOPENED = 4
+
 _PACKED = "doc_id {0}, piece int, start long, length long, ids_crc32 long, row_id long, part long, sequence_id long, offset long, settled boolean"
 
 
@@ -71,12 +75,17 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
     return bins, offsets, np.array(free, np.int64)
 
 
-def _open_bins(free: np.ndarray, surplus: int, size: int) -> np.ndarray:
-    """The emptiest bins, as many as an exchange needs to save `surplus` bins and the last partly filled one."""
+def _open_bins(bins: np.ndarray, free: np.ndarray, surplus: int, size: int) -> np.ndarray:
+    """The emptiest bins, as many as an exchange needs to save `surplus` bins and the last partly filled one.
+
+    They hold at most a share of 1 / REOPENED of the items, unless a single bin holds more.
+    """
     order = np.argsort(-free, kind="stable")
     enough = int(np.searchsorted(np.cumsum(free[order]), (surplus + 1) * size)) + 1
+    items = np.cumsum(np.bincount(bins, minlength=len(free))[order])
+    few = int(np.searchsorted(items, len(bins) // REOPENED, "right"))
     chosen = np.zeros(len(free), bool)
-    chosen[order[:enough]] = True
+    chosen[order[: max(min(enough, few), 1)]] = True
     return chosen & (free > 0)
 
 
@@ -88,7 +97,7 @@ def _packer(columns: list[str], size: int, turn: int, last: bool) -> Callable[[t
         lengths = items.column("length").to_numpy()
         bins, offsets, free = best_fit_decreasing(lengths, size)
         surplus = len(free) - lower_bound(lengths, size)
-        reopened = np.zeros(len(free), bool) if last else _open_bins(free, surplus, size)
+        reopened = np.zeros(len(free), bool) if last else _open_bins(bins, free, surplus, size)
         # Unique over rounds, partitions and bins.
         first = (turn << 57) + (key[0].as_py() << 24)
         out = items.select(columns)
@@ -134,13 +143,14 @@ def packed_sequences(
     size: int = 2048,
     end_id: int = 0,
     partition_items: int = 4000,
-    fan_in: int = 8,
 ) -> DataFrame:
     """Place every document, whole where it fits, in as few sequences of `size` tokens as possible.
 
     Full pieces are sequences by themselves.  The rest is packed in partitions
-    of about `partition_items` pieces; after each round, `fan_in` partitions
-    exchange what their bounds leave open.  A repeated row is packed again.
+    of about `partition_items` pieces; after each round, all partitions exchange
+    what their bounds leave open.  That is at most a quarter of the round's pieces,
+    so rounds grow with the logarithm of the corpus and no partition outgrows
+    the others.  A repeated row is packed again.
 
     Columns: those of :func:`pieces`, sequence_id and offset.
     """
@@ -150,19 +160,18 @@ def packed_sequences(
     everything = write_table(cut, f"{folder}/pieces")
     whole = everything.where(F.col("length") == size).withColumns({"sequence_id": -1 - F.col("row_id"), "offset": F.lit(0).cast("long")})
 
-    open_items = everything.where(F.col("length") < size)
-    parts = -(-open_items.count() // partition_items)
-    open_items = open_items.withColumn("part", F.pmod(F.xxhash64("row_id"), F.lit(max(parts, 1))))
+    open_items, settled = everything.where(F.col("length") < size), []
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
     columns = [*everything.columns, "part"]
-    settled, turn = [], 0
-    while parts:
-        last = parts == 1
-        doc_id = docs.schema["doc_id"].dataType.simpleString()
-        packed = write_table(open_items.select(*columns).groupBy("part").applyInArrow(_packer(columns, size, turn, last), _PACKED.format(doc_id)), f"{folder}/round-{turn}")
+    parts = None
+    while n_open := open_items.count():
+        # Half as many partitions at most, in case a whole partition fits a single sequence.
+        parts, turn = min(-(-n_open // partition_items), max((parts or 2 * n_open) // 2, 1)), len(settled)
+        dealt = open_items.withColumn("part", F.pmod(F.xxhash64("row_id", F.lit(turn)), F.lit(parts))).select(*columns)
+        packed = dealt.groupBy("part").applyInArrow(_packer(columns, size, turn, parts == 1), _PACKED.format(doc_id))
+        packed = write_table(packed, f"{folder}/round-{turn}")
         settled.append(packed.where("settled"))
-        open_items = packed.where("NOT settled").withColumn("part", F.floor(F.col("part") / fan_in))
-        parts = 0 if last else -(-parts // fan_in)
-        turn += 1
+        open_items = packed.where("NOT settled")
 
     out = [*everything.columns[:-1], "sequence_id", "offset"]
     for packed in settled:

@@ -96,7 +96,7 @@ def test_tokens_and_sequences_round_trip(spark):
     ids = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in ODD]
     counted = rows(token_counts.token_counts(docs, tokenizer_file()))
     assert [counted[i]["n_tokens"] for i in range(len(ODD))] == [len(x) for x in ids]
-    placed = packing.packed_sequences(docs, tokenizer_file(), size=64, partition_items=3, fan_in=2).toPandas()
+    placed = packing.packed_sequences(docs, tokenizer_file(), size=64, partition_items=3).toPandas()
     for i, pieces in placed.sort_values("piece").groupby("doc_id"):
         whole = np.array([*ids[i], 0], "<u4")
         assert pieces.length.sum() == len(whole)
@@ -114,6 +114,31 @@ def test_packing_bound_never_exceeds_the_bins():
     assert packing.lower_bound(np.array([51, 51, 51]), 100) == 3
 
 
+@pytest.mark.parametrize("n_docs", [2000, 8000])
+def test_packing_deals_parts_of_bounded_size(spark, n_docs):
+    lengths = np.random.default_rng(3).integers(300, 701, n_docs)
+    docs = spark.createDataFrame(pa.table({"doc_id": np.arange(n_docs), "text": [" a" * (n - 1) for n in lengths.tolist()]}))
+    placed = packing.packed_sequences(docs, tokenizer_file(), partition_items=500).toPandas()
+    assert sorted(placed.length) == sorted(lengths)
+    settled = placed.groupby(placed.sequence_id.to_numpy() >> 24).size()
+    assert len(settled) > n_docs / 500 and settled.max() < 650
+    assert placed.sequence_id.nunique() <= 1.01 * len(packing.best_fit_decreasing(lengths, 2048)[2])
+
+
+def test_packing_ends_when_everything_fits_one_sequence(spark):
+    placed = packing.packed_sequences(documents(spark, ["a"] * 200), tokenizer_file(), partition_items=3).toPandas()
+    assert len(placed) == 200 and placed.sequence_id.nunique() == 1
+
+
+@pytest.mark.parametrize("decision", [exact_dedup.exact_copies, near_dedup.near_duplicates])
+def test_different_texts_with_one_id_are_all_kept(spark, decision):
+    texts = [(1, "one two"), (1, "three four"), (1, "one two"), (2, "one two"), (3, "five"), (3, "five"), (None, "five"), (None, "six"), (4, None), (5, "three four")]
+    docs = spark.createDataFrame([(i, text, "x") for i, text in texts], "doc_id long, text string, _number string")
+    kept = [tuple(row) for row in selection.kept_by(decision, docs).collect()]
+    assert sorted(str(text) for i, text, _ in kept if i is not None) == ["None", "five", "one two", "three four"]
+    assert sorted(text for i, text, _ in kept if i is None) == ["five", "six"]
+
+
 def test_licences(spark):
     texts = [
         "Under the MIT License. mit-license!", "GNU General Public License, version 3", None, "mit general license",
