@@ -15,7 +15,7 @@ from cartlens.llm.exact_dedup import exact_copies
 from cartlens.llm.near_dedup import near_duplicates
 from cartlens.llm.packing import packed_sequences
 from cartlens.llm.queries import tokenizer_file
-from cartlens.llm.selection import once_per_id, without
+from cartlens.llm.selection import kept_by
 from cartlens.llm.toxicity import toxicity, toxicity_model
 from cartlens.sources.tables import read_table
 from cartlens.storage import new_run_dir, write_table
@@ -32,15 +32,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text; rows that share a doc_id count as one document."""
-    docs = once_per_id(docs)
-    return without(docs, exact_copies(docs).where("NOT kept"))
+    """One document of each text."""
+    return kept_by(exact_copies, docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; rows that share a doc_id count as one document."""
-    docs = once_per_id(docs)
-    return without(docs, near_duplicates(docs).where("NOT kept"))
+    """One document of each group of near-duplicates."""
+    return kept_by(near_duplicates, docs)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
