@@ -19,18 +19,6 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["_dropped"], "left_anti")
 
 
-def once_per_id(docs: DataFrame) -> DataFrame:
-    """`docs` with one row for each doc_id; rows with a NULL doc_id all stay.
-
-    Only ids that are in fact repeated pass through a shuffle with their rows.
-    """
-    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return docs
-    again = docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return without(docs, repeated).unionByName(again)
-
-
 def kept_by(decision: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
     """The rows of `docs` that `decision` keeps.
 

@@ -47,7 +47,6 @@ def test_exact_copies(spark, fan_in):
 def test_repeated_rows_and_missing_ids(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (None, "b")], "doc_id long, text string")
     assert sorted(r["kept"] for r in exact_dedup.exact_copies(df).collect()) == [False, False, True, True]
-    assert selection.once_per_id(df).count() == 3
     assert selection.without(df, df.where("doc_id = 1")).count() == 2
     assert near_dedup.near_duplicates(df).where("doc_id IS NULL AND component_id IS NULL AND kept").count() == 2
 
