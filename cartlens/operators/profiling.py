@@ -228,15 +228,17 @@ def column_to_list(
     df: DataFrame,
     value_col: str,
     order_by: list[str],
-    by: list[str] | None = None,
+    by: list[str],
     out_col: str = "values",
 ) -> DataFrame:
     """One array per group of ``by``: the values of ``value_col`` ordered by
     ``order_by`` (ascending), duplicates kept.
 
-    Partial lists are built map-side and merged per group, then sorted once.
+    Partial lists are built map-side and merged per group, then sorted once.  For
+    a whole column, however long, see :func:`cartlens.operators.windows.numbered_values`.
     """
-    by = by or []
+    if not by:
+        raise ValueError("name the columns to group by; numbered_values lists a whole column")
     keyed = F.struct(*[_q(c).alias(f"k{i}") for i, c in enumerate(order_by)], _q(value_col).alias("v"))
     sorted_values = F.transform(F.sort_array(F.collect_list(keyed)), lambda s: s["v"])
     return df.groupBy(*[_q(c) for c in by]).agg(sorted_values.alias(out_col))

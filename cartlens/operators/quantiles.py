@@ -131,8 +131,9 @@ def quartiles(df: DataFrame, cols: list[str], relative_error: float = 0.05) -> D
 
 def iqr_bounds(quartiles: DataFrame, k: float = 1.5) -> DataFrame:
     """Adds Tukey fences ``lower = q1 - k * iqr`` and ``upper = q3 + k * iqr``
-    to a ``(column_name, q1, q3)`` table."""
-    iqr = F.col("q3") - F.col("q1")
+    to a ``(column_name, q1, q3)`` table.  Fences are doubles: those of large
+    whole numbers may lie beyond 64 bits."""
+    iqr = F.col("q3").cast("double") - F.col("q1").cast("double")
     return quartiles.withColumns(
         {"lower": F.col("q1") - F.lit(k) * iqr, "upper": F.col("q3") + F.lit(k) * iqr}
     )

@@ -94,3 +94,17 @@ def running_total(
             for i, v in enumerate(value_cols)
         ],
     )
+
+
+def numbered_values(df: DataFrame, value_col: str, order_by: list[str]) -> DataFrame:
+    """``(position, <value_col>)``: a whole column as one list, numbered from 1 in
+    ascending order of ``order_by``, then of the value.
+
+    Repeated values are kept, NULL too.  Equal entries are counted before they are
+    numbered by ranges, so neither the list nor any repeated entry has to fit in a
+    task; ``position BETWEEN a AND b`` reads a page.
+    """
+    keys = [f"k{i}" for i in range(len(order_by))]
+    counted = df.groupBy(*[_q(c).alias(k) for c, k in zip(order_by, keys)], _q(value_col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    last = running_total(counted, [*keys, "v"], ["n"])
+    return last.select(F.explode(F.sequence(F.col("cum_n") - F.col("n") + 1, "cum_n")).alias("position"), F.col("v").alias(value_col))

@@ -29,6 +29,7 @@ from cartlens.operators.profiling import (
 from cartlens.operators.baskets import bought_together
 from cartlens.operators.quantiles import approx_quantiles, exact_quantiles, iqr_bounds
 from cartlens.operators.udfs import apply_scalar
+from cartlens.operators.windows import numbered_values
 from cartlens.sources.tables import ITEM_CATALOG, SHOP_ACTIONS, read_table
 from cartlens.storage import new_run_dir, shared_dir, write_table
 
@@ -324,6 +325,14 @@ GROUP BY c.cate_id
 # data quality and cleaning
 
 
+def url_column_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URL of every delivered action as one numbered list in action order."""
+    return numbered_values(actions(spark, data_dir), "url", ["action_id"])
+
+
+URL_COLUMN_LIST_SQL = "SELECT row_number() OVER (ORDER BY action_id, url NULLS FIRST) AS position, url FROM shop_actions"
+
+
 def action_log_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL and empty-string cells per column of the action log (copies
     included), ranked by total missing.  One aggregate over one scan."""

@@ -7,7 +7,8 @@ ids, ids reused by different people, sparse rows and impossible values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators.cleaning import (
@@ -18,6 +19,7 @@ from cartlens.operators.cleaning import (
     drop_sparse_rows,
     impute_missing,
 )
+from cartlens.operators.linkage import same_entity
 from cartlens.operators.profiling import (
     distinct_count_except,
     duplicate_audit,
@@ -404,3 +406,26 @@ def outlier_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs :func:`screen_outliers` into a fresh folder and returns the
     flagged profile rows."""
     return screen_outliers(shoppers(spark, data_dir), new_run_dir(spark, "outlier_screen"))["flags"]
+
+
+# --------------------------------------------------------------------------
+# one person under several profiles
+
+
+def _one_spelling(column: str) -> Column:
+    """Text in one Unicode form and in lower case, without spaces around it; NULL if nothing is left."""
+
+    @F.pandas_udf("string")
+    def normalized(text: pd.Series) -> pd.Series:
+        return text.str.normalize("NFC").str.strip().str.lower().str.normalize("NFC")
+
+    return F.nullif(normalized(column), F.lit(""))
+
+
+def same_person_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile with a person_id, equal in the profiles of one person even if
+    the id, the spelling or one value differs.  An equal user_id joins nothing."""
+    compared = {c: F.nanvl(c, F.lit(None)).cast("string") for c in ("height", "weight")}
+    compared |= {c: F.col(c).cast("string") for c in ("age", "signup_time")} | {c: _one_spelling(c) for c in ("gender", "city")}
+    compared["income"] = F.nullif(F.replace(F.trim("income"), F.lit(","), F.lit("")), F.lit(""))
+    return same_entity(shoppers(spark, data_dir), compared, [["signup_time"], ["age", "height", "weight"]], out_col="person_id")

@@ -11,7 +11,7 @@ quarantine table instead of failing the job or vanishing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -167,9 +167,15 @@ def read_integer_csv_lines(
     return valid_records(classified, header, sep, keep), bad_lines(classified)
 
 
+def unescaped(path: Column) -> Column:
+    """A path without percent escapes; a plus sign stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, line)`` of the text files at ``path``, with 1-based
-    line numbers.  A line ends at LF, CR LF or CR.
+    line numbers.  A line ends at LF, CR LF or CR; names come out as they are on
+    disk.
 
     Spark reads a large file in splits, so no task holds a whole file.  A line's
     number is its place in its split plus the lines of the splits before.  The
@@ -178,7 +184,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     shared_dir(spark)
     lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
+        unescaped(F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("at"),
         F.col("value").alias("line"),

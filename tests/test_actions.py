@@ -14,6 +14,7 @@ from tests.conftest import duckdb_for
 CASES = [
     ("action_calendar_features", A.action_calendar_features, A.ACTION_CALENDAR_FEATURES_SQL),
     ("item_page_hits", A.item_page_hits, A.ITEM_PAGE_HITS_SQL),
+    ("url_column_list", A.url_column_list, A.URL_COLUMN_LIST_SQL),
     ("python_function_item_flag", A.python_function_item_flag, A.PYTHON_FUNCTION_ITEM_FLAG_SQL),
     ("daily_item_page_share", A.daily_item_page_share, A.DAILY_ITEM_PAGE_SHARE_SQL),
     ("user_url_lists", A.user_url_lists, A.USER_URL_LISTS_SQL),

@@ -41,30 +41,30 @@ from cartlens.operators.quantiles import (
     outlier_values,
 )
 from cartlens.operators.udfs import apply_grouped, apply_scalar
-from cartlens.operators.windows import center_by_group, running_total
+from cartlens.operators.windows import center_by_group, numbered_values, running_total
 
 
 def test_calendar_fields_in_utc(spark):
-    rows = [(1, 1519401161), (2, 1519401635), (3, 0)]
+    rows = [(1, 1700000000), (2, 1709210096), (3, 0)]
     df = calendar_parts(spark.createDataFrame(rows, "id long, t long"), "t")
     got = {r["id"]: r for r in df.collect()}
-    assert got[1]["hour"] == 15 and got[2]["hour"] == 16
-    assert str(got[1]["event_date"]) == "2018-02-23"
-    assert got[1]["iso_weekday"] == "5" and got[1]["year_month"] == "2018-02"
-    assert (got[1]["year"], got[1]["month"]) == (2018, 2)
+    assert got[1]["hour"] == 22 and got[2]["hour"] == 12
+    assert str(got[2]["event_date"]) == "2024-02-29"
+    assert got[1]["iso_weekday"] == "2" and got[1]["year_month"] == "2023-11"
+    assert (got[2]["year"], got[2]["month"]) == (2024, 2)
     assert got[3]["iso_weekday"] == "4" and got[3]["year_month"] == "1970-01"
     minutes = spark.createDataFrame(rows, "id long, t long").select(period_label("t", "yyyy-mm").alias("p"))
-    assert sorted(r["p"] for r in minutes.collect()) == ["1970-00", "2018-00", "2018-52"]
+    assert sorted(r["p"] for r in minutes.collect()) == ["1970-00", "2023-13", "2024-34"]
 
 
 def test_calendar_fields_ignore_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
     try:
-        df = calendar_parts(spark.createDataFrame([(1, 1519401635)], "id long, t long"), "t")
+        df = calendar_parts(spark.createDataFrame([(1, 1709210096)], "id long, t long"), "t")
         r = df.first()
-        assert r["hour"] == 16 and r["iso_weekday"] == "5" and str(r["event_date"]) == "2018-02-23"
-        minute = spark.createDataFrame([(1519401161,)], "t long").select(period_label("t", "yyyy-mm HH"))
-        assert minute.first()[0] == "2018-52 15"
+        assert r["hour"] == 12 and r["iso_weekday"] == "4" and str(r["event_date"]) == "2024-02-29"
+        minute = spark.createDataFrame([(1700000000,)], "t long").select(period_label("t", "yyyy-mm HH"))
+        assert minute.first()[0] == "2023-13 22"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
@@ -228,26 +228,42 @@ def test_statistics_and_correlation(spark):
 
 def test_column_to_list_keeps_order_and_duplicates(spark):
     df = spark.createDataFrame([("2", "b", 1), ("1", "a", 1), ("3", "a", 2), ("4", "a", 1)], "id string, s string, g long")
-    assert column_to_list(df, "s", ["id"]).first()[0] == ["a", "b", "a", "a"]
+    with pytest.raises(ValueError):
+        column_to_list(df, "s", ["id"], by=[])
     by = {r["g"]: r["values"] for r in column_to_list(df, "s", ["id"], by=["g"]).collect()}
     assert by == {1: ["a", "b", "a"], 2: ["a"]}
 
 
-def _less_average(group: pd.DataFrame) -> pd.DataFrame:
-    group["v"] -= group["v"].sum() / max(group["v"].count(), 1)
-    return group
+def test_centering_by_group(spark):
+    rows = [(7, 4.0), (7, 10.0), (8, 1.5), (None, 6.0), (None, 2.0), (9, math.nan), (9, 3.0)]
+    centered = center_by_group(spark.createDataFrame(rows, "id long, v double"), ["id"], "v").collect()
+    want = [(7, -3.0), (7, 3.0), (8, 0.0), (9, None), (9, 0.0), (None, -2.0), (None, 2.0)]
+    assert sorted(map(tuple, centered), key=str) == sorted(want, key=str)
 
 
-def test_centering_by_window_and_by_python_agree(spark):
-    df = spark.createDataFrame([(1, 1.0), (1, 2.0), (2, 3.0), (2, 5.0), (2, 10.0), (None, 4.0), (3, float("nan")), (3, 2.0)], "id long, v double")
-    def present(rows):
-        return sorted(((r["id"] or -1, r["v"]) for r in rows), key=str)
+def test_grouped_python_function_sees_whole_groups(spark):
+    def places(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"id": group["id"], "place": group["v"].rank(ascending=False).astype(int), "of": len(group)})
 
-    native = present(center_by_group(df, ["id"], "v").collect())
-    python = present(apply_grouped(df, ["id"], _less_average, "id long, v double").collect())
-    assert (3, None) in native
-    assert native == python
-    assert sorted(v for k, v in native if k == 2) == [-3.0, -1.0, 4.0]
+    df = spark.createDataFrame([(1, 0.5), (2, 9.0), (1, 7.0), (1, 2.5), (None, 1.0)], "id long, v double").repartition(4)
+    found = apply_grouped(df, ["id"], places, "id long, place int, of int").collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 1, 3), (1, 2, 3), (1, 3, 3), (2, 1, 1), (None, 1, 1)]
+
+
+def test_fences_of_the_largest_whole_numbers(spark):
+    rows = [(i, v) for i, v in enumerate([-9 * 10**18, -9 * 10**18, 0, 9 * 10**18, 9 * 10**18])]
+    df = spark.createDataFrame(rows, "id long, v long")
+    fences = iqr_bounds(exact_quantiles(df, ["v"]))
+    assert fences.first()["upper"] == 9e18 + 1.5 * 18e18
+    assert outlier_values(df, fences, ["v"], ["id"]).count() == 0
+
+
+def test_whole_column_as_numbered_list(spark):
+    rows = [(2, "b"), (1, "z"), (3, None), (2, "b"), (4, ""), (2, "b")]
+    df = spark.createDataFrame(rows, "id long, url string").repartition(3)
+    listed = numbered_values(df, "url", ["id"]).orderBy("position").collect()
+    assert [tuple(r) for r in listed] == list(enumerate(["z", "b", "b", "b", None, ""], 1))
+    assert numbered_values(df.limit(0), "url", ["id"]).count() == 0
 
 
 def test_scalar_python_function(spark):
