@@ -19,6 +19,7 @@ from cartlens.operators.cleaning import (
     drop_sparse_rows,
     impute_missing,
 )
+from cartlens.operators.dependencies import keys_and_dependencies
 from cartlens.operators.linkage import same_entity
 from cartlens.operators.profiling import (
     distinct_count_except,
@@ -36,7 +37,7 @@ from cartlens.operators.quantiles import (
     outlier_flags,
     outlier_values,
 )
-from cartlens.sources.tables import SHOPPER_COLUMNS, SHOPPERS, read_table
+from cartlens.sources.tables import ITEM_CATALOG, SHOPPER_COLUMNS, SHOPPERS, read_table
 from cartlens.storage import new_run_dir, write_table
 
 BODY_COLUMNS = ["age", "height", "weight"]
@@ -408,6 +409,13 @@ def outlier_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_outliers(shoppers(spark, data_dir), new_run_dir(spark, "outlier_screen"))["flags"]
 
 
+def table_keys_and_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minimal keys of the profile export and the item catalog, and which of
+    their columns determine others, to know before joining or de-duplicating."""
+    found = [(name, *one) for name in (SHOPPERS, ITEM_CATALOG) for one in keys_and_dependencies(read_table(spark, data_dir, name))]
+    return spark.createDataFrame(found, "table_name string, column_set string, determines string")
+
+
 # --------------------------------------------------------------------------
 # one person under several profiles
 
