@@ -27,6 +27,7 @@ from cartlens.operators.profiling import (
     value_counts,
 )
 from cartlens.operators.baskets import bought_together
+from cartlens.operators.periods import share_periods
 from cartlens.operators.quantiles import approx_quantiles, exact_quantiles, iqr_bounds
 from cartlens.operators.udfs import apply_scalar
 from cartlens.operators.windows import numbered_values
@@ -333,6 +334,19 @@ def url_column_list(spark: SparkSession, data_dir: str) -> DataFrame:
 URL_COLUMN_LIST_SQL = "SELECT row_number() OVER (ORDER BY action_id, url NULLS FIRST) AS position, url FROM shop_actions"
 
 
+def missing_share_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each column of the action log, the periods of arrival days in which the
+    same share of its cells is missing: a new one begins where, say, a faulty
+    client was released or mended.  One aggregate per day precedes the search."""
+    log = actions(spark, data_dir)
+    missing = {c: F.col(c).isNull() | (F.col(c) == "") if kind == "string" else F.col(c).isNull() for c, kind in log.dtypes}
+    daily = log.groupBy(epoch_date(F.unix_seconds("received_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.count_if(F.coalesce(gap, F.lit(True))).alias(f"gaps_{c}") for c, gap in missing.items()]
+    )
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"gaps_{c}").alias("hits")) for c in missing]))
+    return share_periods(daily.select("day", "n_rows", cells)).withColumnRenamed("share", "missing_share")
+
+
 def action_log_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL and empty-string cells per column of the action log (copies
     included), ranked by total missing.  One aggregate over one scan."""
