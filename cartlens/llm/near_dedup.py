@@ -18,10 +18,11 @@ from __future__ import annotations
 import functools
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm.components import connected_components
@@ -32,6 +33,8 @@ from cartlens.workers import ship_package
 #: A pair at the threshold of 0.75 misses all bands with a probability of 2e-5; its sketches are taken for those of unlike texts less often still.
 BANDS, ROWS = 40, 5
 _SAMPLES, _BITS = 2048, 4096
+#: Pairs that a task holds at once with both full sets.
+_PAIRS_AT_ONCE = 200
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,6 +136,18 @@ def similar_to(one: np.ndarray, others: list[np.ndarray], threshold: float) -> n
     return 100 * both >= round(100 * threshold) * (len(one) + sizes - both)
 
 
+@contextmanager
+def _rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Tables written inside hand Python at most so many rows at a time."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) that are similar, by sketches first and then by full sets."""
 
@@ -231,7 +246,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75, bl
     sets = write_table(_sets(docs.join(involved, "doc_id", "left_semi"), words), f"{folder}/sets")
 
     with_first = members.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = write_table(_linked(with_first, sets, threshold), f"{folder}/links")
+    with _rows_at_once(spark, _PAIRS_AT_ONCE):
+        links = write_table(_linked(with_first, sets, threshold), f"{folder}/links")
     groups = write_table(connected_components(links), f"{folder}/groups")
     grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     more = write_table(_remaining_links(grouped, sets, threshold, block), f"{folder}/more-links")
