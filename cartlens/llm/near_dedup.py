@@ -22,7 +22,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm.components import connected_components
@@ -148,8 +148,19 @@ def _rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) that are similar, by sketches first and then by full sets."""
+def _with_both(pairs: DataFrame, sets: DataFrame, **columns: Column) -> DataFrame:
+    """The pairs (a, b) with `columns` of both ends, as name_a and name_b."""
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(end), *(column.alias(f"{name}_{end}") for name, column in columns.items())), end)
+    return pairs
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, threshold: float, folder: str) -> DataFrame:
+    """The pairs (a, b) that are similar, by sketches first and then by full sets.
+
+    The pairs left by the sketches are written in between, so that no task runs
+    two Python workers at once.
+    """
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,11 +175,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     size = (F.octet_length("shingles") / 8).cast("long")
-    for columns, test in (({"sketch": F.col("sketch"), "samples": F.col("samples"), "size": size}, sketched), ({"shingles": F.col("shingles")}, confirmed)):
-        for end in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("node").alias(end), *(column.alias(f"{name}_{end}") for name, column in columns.items())), end)
-        pairs = pairs.mapInArrow(test, "a long, b long")
-    return pairs
+    sketches = _with_both(pairs, sets, sketch=F.col("sketch"), samples=F.col("samples"), size=size)
+    possible = write_table(sketches.mapInArrow(sketched, "a long, b long"), f"{folder}/possible-links")
+    with _rows_at_once(pairs.sparkSession, _PAIRS_AT_ONCE):
+        return write_table(_with_both(possible, sets, shingles=F.col("shingles")).mapInArrow(confirmed, "a long, b long"), f"{folder}/links")
 
 
 def _remaining_links(members: DataFrame, sets: DataFrame, threshold: float, block: int) -> DataFrame:
@@ -246,8 +256,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75, bl
     sets = write_table(_sets(docs.join(involved, "doc_id", "left_semi"), words), f"{folder}/sets")
 
     with_first = members.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    with _rows_at_once(spark, _PAIRS_AT_ONCE):
-        links = write_table(_linked(with_first, sets, threshold), f"{folder}/links")
+    links = _linked(with_first, sets, threshold, folder)
     groups = write_table(connected_components(links), f"{folder}/groups")
     grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     more = write_table(_remaining_links(grouped, sets, threshold, block), f"{folder}/more-links")
