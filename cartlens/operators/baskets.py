@@ -62,12 +62,12 @@ def bought_together(purchases: DataFrame, n: int = 10) -> DataFrame:
     n_purchases, n_items = bought.agg(F.count(F.lit(1)), F.approx_count_distinct("item_id")).first()
     blocks = max(1, math.ceil(n_items / BLOCK_ITEMS))
     chunks = max(1, math.ceil(n_purchases / CHUNK_PURCHASES))
-    spread = bought.select(
-        "user_id",
-        "item_id",
-        F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int").alias("b"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("x"),
-        F.pmod(F.xxhash64("user_id"), F.lit(chunks)).cast("int").alias("chunk"),
+    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int")
+    # A purchase goes to the blocks in which its shopper bought something, whatever the size of the catalog.
+    baskets = bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.collect_set(block).alias("blocks")).checkpoint(eager=True)
+    n_copies = baskets.agg(F.sum(F.col("n") * F.size("blocks"))).first()[0] or 0
+    spread = bought.join(baskets, "user_id").select(
+        "user_id", "item_id", block.alias("b"), F.explode("blocks").alias("x"), F.pmod(F.xxhash64("user_id"), F.lit(chunks)).cast("int").alias("chunk")
     )
     side = F.when(F.col("b") == F.col("x"), 2).when(F.col("b") < F.col("x"), 0).otherwise(1).cast("tinyint")
     groups = ["low_block", "high_block", "chunk"]
@@ -75,7 +75,7 @@ def bought_together(purchases: DataFrame, n: int = 10) -> DataFrame:
         side.alias("side"), "user_id", "item_id", F.least("b", "x").alias(groups[0]), F.greatest("b", "x").alias(groups[1]), "chunk"
     )
     ship_package(spark)
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_purchases * blocks / CHUNK_PURCHASES))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_copies / CHUNK_PURCHASES))
     partial = sided.repartition(tasks, *groups).groupBy(*groups).applyInArrow(_shared_shoppers, "low long, high long, n long")
     pairs = partial.groupBy("low", "high").agg(F.sum("n").alias("n_shoppers"))
     both = F.inline(F.array(*[
