@@ -29,6 +29,7 @@ from cartlens.operators.profiling import (
 from cartlens.operators.baskets import bought_together
 from cartlens.operators.periods import share_periods
 from cartlens.operators.quantiles import approx_quantiles, exact_quantiles, iqr_bounds
+from cartlens.operators.summaries import daily_summaries, summarize_ranges
 from cartlens.operators.udfs import apply_scalar
 from cartlens.operators.windows import numbered_values
 from cartlens.sources.tables import ITEM_CATALOG, SHOP_ACTIONS, read_table
@@ -537,3 +538,22 @@ SELECT a.item_id, CAST(row_number() OVER (PARTITION BY a.item_id ORDER BY count(
 FROM b a JOIN b o ON a.user_id = o.user_id AND a.item_id <> o.item_id
 GROUP BY a.item_id, o.item_id QUALIFY rank <= 10
 """
+
+
+def shop_day_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event date, summaries of its distinct shoppers and purchase prices,
+    ready to be stored and merged over any range of days."""
+    is_buy = F.coalesce(normalized_token("action_type") == F.lit("buy"), F.lit(False))
+    once = actions(spark, data_dir).select("action_id", "create_time", "user_id", F.when(is_buy, F.col("item_id")).alias("item_id"))
+    prices = read_table(spark, data_dir, ITEM_CATALOG).select("item_id", "price")
+    priced = once.dropDuplicates(["action_id"]).join(prices, "item_id", "left")
+    return daily_summaries(priced, epoch_date("create_time"), F.col("user_id"), F.col("price"))
+
+
+def rolling_shop_summary(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Distinct shoppers and quartiles of purchase prices over the ``days`` dates that
+    end with each active date, answered from stored daily summaries."""
+    stored = write_table(shop_day_summaries(spark, data_dir), f"{new_run_dir(spark, 'shop-days')}/summaries")
+    ranges = stored.select(F.date_sub("day", days - 1).alias("first_day"), F.col("day").alias("last_day"))
+    found = summarize_ranges(stored, ranges)
+    return found.select("last_day", F.col("n_ids").alias("n_users"), F.col("q1").alias("q1_price"), F.col("q3").alias("q3_price"))

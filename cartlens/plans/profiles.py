@@ -20,6 +20,8 @@ from cartlens.operators.cleaning import (
     impute_missing,
 )
 from cartlens.operators.dependencies import keys_and_dependencies
+from cartlens.operators.estimates import impute_by_prediction
+from cartlens.operators.isolation import oddness
 from cartlens.operators.linkage import same_entity
 from cartlens.operators.profiling import (
     distinct_count_except,
@@ -430,10 +432,32 @@ def _one_spelling(column: str) -> Column:
     return F.nullif(normalized(column), F.lit(""))
 
 
+def _income_digits() -> Column:
+    """Income without blanks and thousands commas; NULL if nothing is left."""
+    return F.nullif(F.replace(F.trim("income"), F.lit(","), F.lit("")), F.lit(""))
+
+
 def same_person_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile with a person_id, equal in the profiles of one person even if
     the id, the spelling or one value differs.  An equal user_id joins nothing."""
     compared = {c: F.nanvl(c, F.lit(None)).cast("string") for c in ("height", "weight")}
     compared |= {c: F.col(c).cast("string") for c in ("age", "signup_time")} | {c: _one_spelling(c) for c in ("gender", "city")}
-    compared["income"] = F.nullif(F.replace(F.trim("income"), F.lit(","), F.lit("")), F.lit(""))
+    compared["income"] = _income_digits()
     return same_entity(shoppers(spark, data_dir), compared, [["signup_time"], ["age", "height", "weight"]], out_col="person_id")
+
+
+def impute_profiles_by_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile row with missing (NULL or NaN) age, height and weight estimated
+    from the row's other columns, the id apart."""
+    return impute_by_prediction(
+        shoppers(spark, data_dir),
+        BODY_COLUMNS,
+        numbers={"income": _income_digits().try_cast("double"), "signup_time": F.col("signup_time")},
+        categories={c: _one_spelling(c) for c in ("gender", "city")},
+    )
+
+
+def odd_profile_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile's id and body measures with a score of how odd the measures are
+    together, which fences on single columns cannot tell."""
+    return oddness(shoppers(spark, data_dir).select("user_id", *BODY_COLUMNS), BODY_COLUMNS)
