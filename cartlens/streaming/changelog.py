@@ -42,6 +42,13 @@ def read_changelog(spark: SparkSession, path: str, schema: StructType) -> DataFr
         return spark.createDataFrame([], full)
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The rows that one micro-batch wrote to the changelog; none before batch 0."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
 def _snapshot_root(path: str) -> str:
     return f"{path.rstrip('/')}_snapshots"
 

@@ -22,10 +22,10 @@ the current result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from cartlens.functions.calendar import SECONDS_PER_HOUR, epoch_timestamp
 from cartlens.functions.text import contains_flag, normalized_token
@@ -43,7 +43,7 @@ from cartlens.sources.card_csv import (
     written_records,
 )
 from cartlens.sources.tables import AD_REQUEST_SCHEMA, CARD_LINE_SCHEMA, SHOP_ACTION_SCHEMA
-from cartlens.streaming.changelog import changelog_writer, latest_rows, read_changelog
+from cartlens.streaming.changelog import changelog_writer, latest_rows, read_batch, read_changelog
 
 
 def _trigger_kwargs(trigger: dict | None) -> dict:
@@ -331,28 +331,40 @@ def hourly_actions_table(spark: SparkSession, output: str) -> DataFrame:
 
 _HOUR_COUNTS = StructType().add("hour_start", "timestamp").add("n_actions", "long").add("latest", "timestamp")
 _CLOSED_HOURS = StructType().add("hour_start", "timestamp").add("n_actions", "long")
+_CLOCK = StructType().add("latest", "timestamp")
+
+
+def _moved_clock(spark: SparkSession, output: str, batch_id: int, arrived: DataFrame):
+    """The latest arrival of all earlier batches, and that including ``arrived``
+    (one column of times), which is stored for the next batch."""
+    earlier = read_batch(spark, f"{output}/clock", batch_id - 1, _CLOCK)
+    changelog_writer(f"{output}/clock")(earlier.union(arrived).agg(F.max("latest").alias("latest")).coalesce(1), batch_id)
+    before, now = (read_batch(spark, f"{output}/clock", n, _CLOCK).first() for n in (batch_id - 1, batch_id))
+    return before and before[0], now[0]
 
 
 def closed_hours_writer(output: str, lateness_hours: int):
-    """A ``foreachBatch`` function for running counts per hour.  It logs the
-    changed counts, then reports the hours that closed with this micro-batch:
-    those whose closing time lies after the latest arrival of all earlier
-    batches, but not after the latest arrival now.  Both tables have one folder
-    per micro-batch, so a replayed batch replaces its own output."""
-    log_counts = changelog_writer(f"{output}/counts")
-    log_closed = changelog_writer(f"{output}/closed")
+    """A ``foreachBatch`` function for running counts per hour.  It reports the hours
+    that closed with this micro-batch: those whose closing time lies after the latest
+    arrival of all earlier batches, but not after the latest arrival now.  Counts of
+    hours still open are handed from batch to batch, so a batch reads only those.  All
+    tables have one folder per micro-batch, so a replayed batch replaces its own output."""
+    counts_path, open_path = f"{output}/counts", f"{output}/open"
     closes = F.col("hour_start") + F.make_dt_interval(hours=F.lit(lateness_hours + 1))
 
     def write(counts: DataFrame, batch_id: int) -> None:
-        log_counts(counts, batch_id)
         spark = counts.sparkSession
-        log = read_changelog(spark, f"{output}/counts", _HOUR_COUNTS).where(F.col("batch_id") <= batch_id)
-        before, now = log.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("latest"))), F.max("latest")).first()
-        closed = closes <= F.lit(now)
+        changelog_writer(counts_path)(counts, batch_id)
+        changed = read_batch(spark, counts_path, batch_id, _HOUR_COUNTS)
+        before, now = _moved_clock(spark, output, batch_id, changed.select("latest"))
         if before is not None:
-            closed = closed & (closes > F.lit(before))
-        current = log.where(closed).groupBy("hour_start").agg(F.max_by("n_actions", "batch_id").alias("n_actions"))
-        log_closed(current.where("n_actions > 0"), batch_id)
+            changed = changed.where(closes > F.lit(before))
+        waiting = read_batch(spark, open_path, batch_id - 1, _CLOSED_HOURS).withColumn("new", F.lit(False))
+        both = waiting.unionByName(changed.drop("latest").withColumn("new", F.lit(True)))
+        current = both.groupBy("hour_start").agg(F.max_by("n_actions", "new").alias("n_actions"))
+        is_closed = F.coalesce(closes <= F.lit(now).cast("timestamp"), F.lit(False))
+        changelog_writer(f"{output}/closed")(current.where(is_closed & (F.col("n_actions") > 0)), batch_id)
+        changelog_writer(open_path)(current.where(~is_closed), batch_id)
 
     return write
 
@@ -394,6 +406,91 @@ def closed_hours_table(spark: SparkSession, output: str) -> DataFrame:
     return read_changelog(spark, f"{output}/closed", _CLOSED_HOURS).drop("batch_id")
 
 
+# --------------------------------------------------------------------------
+# abandoned carts
+
+_CARTS = (
+    StructType().add("user_id", "long").add("opened_at", "timestamp").add("last_added_at", "timestamp").add("item_ids", ArrayType(LongType()))
+)
+
+
+def abandoned_carts_writer(output: str, hours: int):
+    """A ``foreachBatch`` function for distinct actions.  Open carts are handed from
+    batch to batch; each batch continues them with its own actions, and reports those
+    that have waited ``hours`` by the latest arrival.  All tables have one folder per
+    micro-batch, so a replayed batch replaces its own output."""
+    wait = F.make_dt_interval(hours=F.lit(hours))
+    in_order = Window.partitionBy("user_id").orderBy("at", F.col("action_id").asc_nulls_first())
+
+    def write(actions: DataFrame, batch_id: int) -> None:
+        spark = actions.sparkSession
+        changelog_writer(f"{output}/arrived")(
+            actions.select("user_id", "action_id", normalized_token("action_type").alias("type"), F.col("received_at").alias("at"), "item_id"), batch_id
+        )
+        arrived = spark.read.schema("user_id long, action_id long, type string, at timestamp, item_id long").parquet(f"{output}/arrived/batch_id={batch_id}")
+        _, now = _moved_clock(spark, output, batch_id, arrived.select(F.col("at").alias("latest")))
+        # A cart still open stands before the new actions as one more addition to it.
+        steps = arrived.where("user_id IS NOT NULL AND type IN ('cart', 'buy')").select(
+            "user_id", "action_id", "type", "at", F.col("at").alias("opened_at"), F.array_compact(F.array("item_id")).alias("item_ids")
+        )
+        steps = steps.unionByName(
+            read_batch(spark, f"{output}/open", batch_id - 1, _CARTS)
+            .withColumnRenamed("last_added_at", "at")
+            .withColumns({"action_id": F.lit(None).cast("long"), "type": F.lit("cart")})
+        )
+        continues = (F.lag("type").over(in_order) == "cart") & (F.col("at") < F.lag("at").over(in_order) + wait)
+        bought = (F.lead("type").over(in_order) == "buy") & (F.lead("at").over(in_order) < F.col("at") + wait)
+        marked = steps.withColumns({"opens": (~F.coalesce(continues, F.lit(False))).cast("long"), "bought": F.coalesce(bought, F.lit(False))})
+        carts = (
+            marked.withColumn("cart", F.sum("opens").over(in_order))
+            .where("type = 'cart'")
+            .groupBy("user_id", "cart")
+            .agg(
+                F.min("opened_at").alias("opened_at"),
+                F.max("at").alias("last_added_at"),
+                F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+                F.bool_or("bought").alias("bought"),
+            )
+            .where("NOT bought")
+            .drop("cart", "bought")
+        )
+        is_abandoned = F.col("last_added_at") + wait <= F.lit(now).cast("timestamp")
+        changelog_writer(f"{output}/abandoned")(carts.where(is_abandoned), batch_id)
+        changelog_writer(f"{output}/open")(carts.where(~is_abandoned), batch_id)
+
+    return write
+
+
+def start_abandoned_carts(
+    actions: DataFrame,
+    checkpoint: str,
+    output: str,
+    hours: int = 24,
+    trigger: dict | None = None,
+    replay_horizon: str | None = None,
+) -> StreamingQuery:
+    """Reports each cart once when ``hours`` have passed since its latest addition
+    without a purchase, by arrival time.
+
+    A shopper's first 'cart' action opens a cart, later ones add to it, and any 'buy'
+    before the time is up closes it.  Actions must arrive in the order of
+    ``received_at``; replayed copies may come at any time.  Neither the size of the
+    micro-batches nor a restart changes the result."""
+    return (
+        drop_replays(actions, "action_id", replay_horizon, "received_at")
+        .writeStream.queryName("abandoned_carts")
+        .foreachBatch(abandoned_carts_writer(output, hours))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**_trigger_kwargs(trigger))
+        .start()
+    )
+
+
+def abandoned_carts_table(spark: SparkSession, output: str) -> DataFrame:
+    """``(user_id, opened_at, last_added_at, item_ids)`` of every cart reported so far."""
+    return read_changelog(spark, f"{output}/abandoned", _CARTS).drop("batch_id")
+
+
 # --------------------------------------------------------------------------
 # card export files
 
