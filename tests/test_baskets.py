@@ -6,6 +6,7 @@ import itertools
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cartlens.operators import baskets
@@ -31,3 +32,12 @@ def test_partners_equal_counted_pairs(spark, monkeypatch, block_items, chunk_pur
 
 def test_no_purchases(spark):
     assert baskets.bought_together(spark.createDataFrame([], "user_id long, item_id long")).count() == 0
+
+
+def test_only_the_best_partners_leave_a_task():
+    """A shopper who buys the whole catalog makes every pair of items; few of them matter."""
+    low, high = np.triu_indices(200, 1)
+    best = baskets._best_partners(pa.table({"low": low, "high": high, "n": np.where(low + high == 150, 2, 1)}), 3)
+    assert best.num_rows == 600
+    rows = [row for row in zip(*(best[name].to_pylist() for name in best.column_names)) if row[0] in (50, 199)]
+    assert rows == [(50, 100, 2), (50, 0, 1), (50, 1, 1), (199, 0, 1), (199, 1, 1), (199, 2, 1)]
