@@ -138,3 +138,23 @@ def test_similarity_has_no_item_self_join(spark, data_root):
     assert "FlatMapGroupsInArrow" in plan
     joins = [line for line in plan.splitlines() if "Join" in line and "item_id" in line]
     assert not joins, joins
+
+
+def test_similarity_copies_ratings_once_per_page(spark, monkeypatch):
+    """Many blocks of users share a page, so that a table of 60 blocks is not copied 60 times."""
+    from cartlens.operators import recommend
+    from tests.test_neighbors import plain_neighbors
+
+    monkeypatch.setattr(recommend, "ROWS_PER_TASK", 100)
+    table = [(user, item, float(1 + (user + item) % 5)) for user in range(60) for item in (user % 7, 7 + user % 4, 11 + user % 3)]
+    rates = spark.createDataFrame(table, "user_id long, item_id long, rating double")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    try:
+        for targets in (None, rates.select("user_id").where("user_id < 30")):
+            found = recommend.user_similarity(rates, targets, block_users=1)
+            assert found.rdd.getNumPartitions() <= 10  # 100 rows in each; 60 copies would take 108
+            expected = [(user, other, round(similarity, 9)) for user, other, _, similarity in plain_neighbors(table, 60) if targets is None or user < 30]
+            assert sorted((r[0], r[1], round(r[2], 9)) for r in found.collect()) == sorted(expected)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
