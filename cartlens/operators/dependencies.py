table_keys_and_dependencies: compare only rows that share values

Symptom: with ten times the profiles, the search took 11 times the CPU seconds and shuffled 12 times the data.
Evidence: in a larger table the bounded sample refutes fewer sets of columns, so up to 34 sets per job were counted over every row; one such job made 5.6 million rows from 152,251. Most of these sets hold a column such as the id, in which only 1% of the rows share their value with another row.
Fix: rows with a value of their own in a nearly unique column are always told apart by sets with that column. The rows that do share such a value are written once, and these sets are counted there; the others are added as a number.
Effect: at 1 GB of input CPU 979 -> 298 s, shuffle 4.58 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 503 -> 101 MB; at 6 GB of input CPU 8054 -> 844 s, shuffle 26.44 -> 4.15 GB, spill 22.69 -> 0.00 GB, read 1.24 -> 0.97 GB, longest task 218 -> 14 s, peak JVM execution memory of a task 1309 -> 302 MB; with hot keys, at 1 GB of input CPU 1064 -> 318 s, shuffle 5.13 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.16 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 537 -> 101 MB.

@@ -4,11 +4,14 @@ A set of columns determines another column if adding that column makes no more
 distinct combinations, and is a key if it has as many as the whole table has
 distinct rows.  Sets are tried from the smallest on, and only while no smaller set
 does the same.  A bounded sample refutes most of them, since two rows are enough
-for that; what it leaves open is counted over all rows, in one job per size.
+for that; what it leaves open is counted over all rows, in one job per size.  A row
+with a value that no other row has in that column differs from all others in every
+set with the column, so such sets are told apart in the remaining rows alone.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -50,17 +53,24 @@ def _comparable(df: DataFrame) -> list[Column]:
     return out
 
 
-def _counted(rows: DataFrame, wanted: list[Columns]) -> dict[Columns, int]:
-    """Distinct combinations of each set of columns over all rows, told apart by 128 bits."""
+def _sharing_rows(rows: DataFrame, columns: set[int]) -> DataFrame:
+    """The rows that share their value in at least one of the columns with another row."""
+    found = [rows.limit(0)]
+    for name in (f"`{rows.columns[i]}`" for i in sorted(columns)):
+        shared = rows.groupBy(F.col(name).alias("value")).count().where("count > 1")
+        found.append(rows.join(shared, rows[name].eqNullSafe(shared["value"]), "left_semi"))
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _combinations(rows: DataFrame, sets: dict[int, Columns]) -> DataFrame:
+    """Each row's combination in every numbered set of columns, told apart by 128 bits."""
 
     def combination(number: int, chosen: Columns) -> Column:
         # Hashes skip NULLs, so their places are hashed too.
         parts = [part for i in chosen for part in (F.col(f"`{rows.columns[i]}`"), F.col(f"`{rows.columns[i]}`").isNull())]
         return F.struct(F.lit(number).alias("set"), F.xxhash64(F.lit(0), *parts).alias("a"), F.xxhash64(F.lit(1), *parts[::-1]).alias("b"))
 
-    each = rows.select(F.inline(F.array(*[combination(i, chosen) for i, chosen in enumerate(wanted)])))
-    counts = dict(each.distinct().groupBy("set").count().collect())  # a row per set
-    return {chosen: counts.get(i, 0) for i, chosen in enumerate(wanted)}
+    return rows.select(F.inline(F.array(*[combination(i, chosen) for i, chosen in sets.items()])))
 
 
 def keys_and_dependencies(df: DataFrame, sample_rows: int = 20_000) -> list[tuple[str, str | None]]:
@@ -72,12 +82,28 @@ def keys_and_dependencies(df: DataFrame, sample_rows: int = 20_000) -> list[tupl
     and so are two NaNs.  The number of sets grows fast with the columns, so select
     those of interest from wide tables.
     """
-    rows = write_table(df.select(*_comparable(df)).distinct(), f"{new_run_dir(df.sparkSession, 'dependencies')}/rows")
-    n_rows, every = rows.count(), tuple(range(len(df.columns)))
+    run_dir = new_run_dir(df.sparkSession, "dependencies")
+    rows = write_table(df.select(*_comparable(df)).distinct(), f"{run_dir}/rows")
+    n_rows, *n_values = rows.agg(F.count(F.lit(1)), *[F.approx_count_distinct(F.col(f"`{c}`")) for c in df.columns]).first()
+    every = tuple(range(len(df.columns)))
     ranks = [F.xxhash64(F.col(f"`{c}`"), F.col(f"`{c}`").isNull()).alias(str(i)) for i, c in enumerate(df.columns)]
     sample = rows.sample(min(1.0, sample_rows / max(n_rows, 1)), seed=11).select(*ranks).toArrow()
     in_sample = _SampleCounts([np.unique(column.to_numpy(), return_inverse=True)[1] for column in sample.columns])
 
+    # Shared values stand in at most twice as many rows as there are rows more than values.
+    # Columns in which that is at most half of the rows are worth a table of those rows.
+    nearly_unique = {i for i, n in enumerate(n_values) if 2 * (n_rows - n) <= n_rows / 2}
+    sharing = write_table(_sharing_rows(rows, nearly_unique), f"{run_dir}/sharing")
+    n_apart = n_rows - sharing.count()
+
+    def counted(wanted: list[Columns]) -> dict[Columns, int]:
+        """Distinct combinations of each set of columns over all rows."""
+        in_sharing = {i: chosen for i, chosen in enumerate(wanted) if nearly_unique & set(chosen)}
+        in_all = {i: chosen for i, chosen in enumerate(wanted) if i not in in_sharing}
+        each = reduce(DataFrame.union, [_combinations(table, sets) for table, sets in ((sharing, in_sharing), (rows, in_all)) if sets])
+        counts = dict(each.distinct().groupBy("set").count().collect())  # a row per set
+        return {chosen: counts.get(i, 0) + (n_apart if i in in_sharing else 0) for i, chosen in enumerate(wanted)}
+
     known: dict[Columns, int] = {every: n_rows}
     found: list[tuple[Columns, int | None]] = []
     for size in range(len(every) + 1):
@@ -91,7 +117,7 @@ def keys_and_dependencies(df: DataFrame, sample_rows: int = 20_000) -> list[tupl
                     open_cases.append((chosen, goal, more))
         wanted = sorted({one for chosen, _, more in open_cases for one in (chosen, more)} - set(known))
         if wanted:
-            known |= _counted(rows, wanted)
+            known |= counted(wanted)
         found += [(chosen, goal) for chosen, goal, more in open_cases if known[chosen] == known[more]]
     names = df.columns
     return [(",".join(names[i] for i in chosen), None if goal is None else names[goal]) for chosen, goal in found]

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from cartlens.operators import dependencies
 from cartlens.operators.dependencies import keys_and_dependencies
 from cartlens.plans import profiles as P
 
@@ -36,6 +37,23 @@ def test_small_tables(spark, sample_rows):
     assert len(found) == len(set(found)) and set(found) == plain_search(df.columns, rows)
 
 
+def test_rows_with_a_value_of_their_own_are_not_compared(spark, monkeypatch):
+    """Only rows 0 to 5 share an id, a size or both with another row; NULLs and NaNs are shared too."""
+    ids, sizes = [None, None, 2, 2, 4, 5, *range(6, 60)], [0.5, 1.5, 2.5, 2.5, math.nan, math.nan, *map(float, range(6, 60))]
+    rows = [(a, b, i % 3, i % 2) for i, (a, b) in enumerate(zip(ids, sizes))]
+    df = spark.createDataFrame(rows, "id long, `s.ize` double, c int, d int")
+    compared, combinations_of = [], dependencies._combinations
+
+    def counting(table, sets):
+        compared.append(table.count())
+        return combinations_of(table, sets)
+
+    monkeypatch.setattr(dependencies, "_combinations", counting)
+    for sample_rows in (5, 20_000):
+        assert set(keys_and_dependencies(df, sample_rows)) == plain_search(df.columns, rows)
+    assert 6 in compared and set(compared) <= {6, 60}
+
+
 def test_tables_of_no_and_one_row(spark):
     df = spark.createDataFrame([(1, None)], "a long, b string")
     for table in (df, df.union(df), df.limit(0)):
