streaming_abandoned_carts: work out each batch's carts once

Symptom: for 3.06 million actions the query read 18.4 million rows.
Evidence: every micro-batch stored all its actions and read them three times: once for the latest arrival, and once each for the abandoned and the open carts, which also repeated the shuffle by shopper and its windows.
Fix: a micro-batch stores only its 'cart' and 'buy' actions, and one row with the latest arrival of all others. Its carts are worked out once, kept on disk while both tables are written, and then released.
Effect: at 1 GB of input CPU 1624 -> 1491 s, shuffle 5.36 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.64 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5986 -> 5340 s, shuffle 32.66 -> 32.47 GB, spill 0.00 -> 0.00 GB, read 25.20 -> 15.97 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1663 -> 1518 s, shuffle 5.27 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.60 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -22,6 +22,7 @@ the current result.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -424,13 +425,16 @@ def abandoned_carts_writer(output: str, hours: int):
 
     def write(actions: DataFrame, batch_id: int) -> None:
         spark = actions.sparkSession
+        # Only carts and purchases are kept; all other actions end in one row with their latest arrival.
+        kept = {"user_id": F.col("user_id"), "action_id": F.col("action_id"), "type": normalized_token("action_type"), "item_id": F.col("item_id")}
+        matters = F.col("user_id").isNotNull() & kept["type"].isin("cart", "buy")
         changelog_writer(f"{output}/arrived")(
-            actions.select("user_id", "action_id", normalized_token("action_type").alias("type"), F.col("received_at").alias("at"), "item_id"), batch_id
+            actions.groupBy(*[F.when(matters, column).alias(name) for name, column in kept.items()]).agg(F.max("received_at").alias("at")), batch_id
         )
         arrived = spark.read.schema("user_id long, action_id long, type string, at timestamp, item_id long").parquet(f"{output}/arrived/batch_id={batch_id}")
         _, now = _moved_clock(spark, output, batch_id, arrived.select(F.col("at").alias("latest")))
         # A cart still open stands before the new actions as one more addition to it.
-        steps = arrived.where("user_id IS NOT NULL AND type IN ('cart', 'buy')").select(
+        steps = arrived.where("user_id IS NOT NULL").select(
             "user_id", "action_id", "type", "at", F.col("at").alias("opened_at"), F.array_compact(F.array("item_id")).alias("item_ids")
         )
         steps = steps.unionByName(
@@ -453,10 +457,14 @@ def abandoned_carts_writer(output: str, hours: int):
             )
             .where("NOT bought")
             .drop("cart", "bought")
+            .persist(StorageLevel.DISK_ONLY)  # both tables are taken from it
         )
         is_abandoned = F.col("last_added_at") + wait <= F.lit(now).cast("timestamp")
-        changelog_writer(f"{output}/abandoned")(carts.where(is_abandoned), batch_id)
-        changelog_writer(f"{output}/open")(carts.where(~is_abandoned), batch_id)
+        try:
+            changelog_writer(f"{output}/abandoned")(carts.where(is_abandoned), batch_id)
+            changelog_writer(f"{output}/open")(carts.where(~is_abandoned), batch_id)
+        finally:
+            carts.unpersist()
 
     return write
 

@@ -49,3 +49,24 @@ def test_carts_against_one_action_at_a_time(spark, tmp_path, cuts):
     expected = _one_by_one(rows)
     assert len(expected) > 5
     assert sorted(map(tuple, S.abandoned_carts_table(spark, output).collect())) == expected
+
+
+def test_carts_are_worked_out_once_from_few_rows(spark, tmp_path, monkeypatch):
+    """Both tables of carts are read from one stored result, and of the actions that are
+    neither 'cart' nor 'buy' only the latest arrival is kept, which still ends a cart's time."""
+    actions = [(1, 1, 7, "cart", 0, START, None), *((i, 1, 7, "pv", 0, START + i * DAY / 50, None) for i in range(2, 51)), (51, None, 7, "cart", 0, START, None)]
+    output, plans, writer_of = str(tmp_path), {}, S.changelog_writer
+
+    def noting(path):
+        def write(batch, batch_id):
+            plans[path.rsplit("/", 1)[-1]] = batch._jdf.queryExecution().executedPlan().toString()
+            writer_of(path)(batch, batch_id)
+
+        return write
+
+    monkeypatch.setattr(S, "changelog_writer", noting)
+    S.abandoned_carts_writer(output, 24)(spark.createDataFrame(actions, SHOP_ACTION_SCHEMA), 0)
+    assert all("InMemoryTableScan" in plans[name] for name in ("abandoned", "open"))
+    arrived = spark.read.parquet(f"{output}/arrived/batch_id=0").select("action_id", "at").collect()
+    assert sorted(map(tuple, arrived), key=str) == [(1, START), (None, START + DAY)]
+    assert list(map(tuple, S.abandoned_carts_table(spark, output).collect())) == [(1, START, START, [7])]
